@@ -233,3 +233,49 @@ LEFT JOIN item_bands b USING (itemid)
 LEFT JOIN i_zscore z USING (itemid)
 LEFT JOIN (SELECT categoryid, min(category_path) AS category_path FROM tree_clean GROUP BY categoryid) t
   ON t.categoryid = p.categoryid;
+
+-- define: als_scores
+SELECT u.visitorid, i.itemid,
+       list_inner_product(CAST(u.factors AS DOUBLE[]), CAST(i.factors AS DOUBLE[])) AS als_score
+FROM user_factors u CROSS JOIN item_factors i;
+
+-- define: top100
+-- needs: als_scores
+SELECT visitorid, CAST(rank AS INTEGER) AS rank, itemid, als_score FROM (
+  SELECT *, row_number() OVER (PARTITION BY visitorid ORDER BY als_score DESC, itemid ASC) AS rank FROM als_scores
+) WHERE rank <= 100;
+
+-- define: labelled
+-- needs: top100, interactions
+SELECT t.visitorid, t.itemid, t.als_score, coalesce(m.interaction_value, 0.0) AS actual_score, t.rank,
+       coalesce(m.last_timestamp, (SELECT min(last_timestamp) FROM interactions)) AS candidate_ts
+FROM top100 t LEFT JOIN interactions m ON m.visitorid = t.visitorid AND m.itemid = t.itemid;
+
+-- define: split_rows
+-- needs: labelled
+WITH ordered AS (
+  SELECT epoch_us(candidate_ts) AS us, row_number() OVER (ORDER BY candidate_ts) - 1 AS pos FROM labelled
+),
+params AS (
+  SELECT (4 * (count(*) - 1)) // 5 AS lo, (4 * (count(*) - 1)) % 5 AS rem FROM labelled
+),
+cut AS (
+  SELECT make_timestamp(
+           (SELECT us FROM ordered, params WHERE pos = lo)
+           + (((SELECT us FROM ordered, params WHERE pos = lo + CASE WHEN rem > 0 THEN 1 ELSE 0 END)
+               - (SELECT us FROM ordered, params WHERE pos = lo)) * (SELECT rem FROM params)) // 5
+         ) AS cut
+)
+SELECT l.visitorid, l.itemid, l.als_score, l.actual_score, l.candidate_ts, c.cut, l.candidate_ts > c.cut AS is_validation, l.rank
+FROM labelled l, cut c;
+
+-- define: als_q
+-- needs: split_rows
+WITH r AS (
+  SELECT abs(actual_score - als_score) AS residual, row_number() OVER (ORDER BY abs(actual_score - als_score)) AS pos
+  FROM split_rows WHERE is_validation
+),
+n AS (SELECT count(*) AS n, ((count(*) + 1) * 9 + 9) // 10 AS q_rank FROM r)
+SELECT 0.1 AS alpha, n.n AS n_calibration, n.q_rank,
+       CASE WHEN n.q_rank > n.n THEN CAST('inf' AS DOUBLE) ELSE (SELECT residual FROM r WHERE pos = n.q_rank) END AS q
+FROM n;
