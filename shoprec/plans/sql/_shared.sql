@@ -279,3 +279,44 @@ n AS (SELECT count(*) AS n, ((count(*) + 1) * 9 + 9) // 10 AS q_rank FROM r)
 SELECT 0.1 AS alpha, n.n AS n_calibration, n.q_rank,
        CASE WHEN n.q_rank > n.n THEN CAST('inf' AS DOUBLE) ELSE (SELECT residual FROM r WHERE pos = n.q_rank) END AS q
 FROM n;
+
+-- define: resolved
+-- needs: events_clean
+SELECT request_id, ts, visitorid,
+       visitorid IS NOT NULL AND visitorid IN (SELECT visitorid FROM events_clean) AS found,
+       CAST(coalesce(n_items, 10) AS INTEGER) AS n_items,
+       coalesce(include_metadata, false) AS include_metadata,
+       CAST(coalesce(min_confidence, 0.0) AS DOUBLE) AS min_confidence
+FROM (
+  SELECT request_id, any_value(ts) AS ts, any_value(n_items) AS n_items, any_value(include_metadata) AS include_metadata,
+         any_value(min_confidence) AS min_confidence,
+         any_value(CASE WHEN regexp_full_match(trim(user_id), '[0-9]+') THEN TRY_CAST(trim(user_id) AS BIGINT) END) AS visitorid
+  FROM request_log GROUP BY request_id
+);
+
+-- define: ranked_all
+-- needs: als_scores
+SELECT visitorid, itemid, als_score,
+       row_number() OVER (PARTITION BY visitorid ORDER BY als_score DESC, itemid ASC) AS als_rank
+FROM als_scores;
+
+-- define: cand_list
+-- needs: resolved, ranked_all
+SELECT q.request_id, q.visitorid, r.itemid, r.als_rank, r.als_score
+FROM resolved q JOIN ranked_all r ON r.visitorid = q.visitorid
+WHERE q.found AND r.als_rank <= CASE WHEN q.n_items > 0 THEN least(2 * q.n_items, 100) ELSE 0 END;
+
+-- define: req_cands
+-- needs: cand_list, events_clean
+SELECT request_id, itemid, CAST(als_rank AS INTEGER) AS als_rank, als_score FROM cand_list
+WHERE itemid IN (SELECT itemid FROM events_clean);
+
+-- define: confident
+-- needs: req_cands, als_q, resolved
+SELECT request_id, CAST(rank AS INTEGER) AS rank, itemid, score, confidence_lower, confidence_upper FROM (
+  SELECT c.request_id, c.itemid, c.als_score AS score, c.als_score - q.q AS confidence_lower, c.als_score + q.q AS confidence_upper,
+         r.n_items,
+         row_number() OVER (PARTITION BY c.request_id ORDER BY c.als_score DESC, c.itemid ASC) AS rank
+  FROM req_cands c JOIN resolved r USING (request_id), als_q q
+  WHERE (c.als_score + q.q) - (c.als_score - q.q) <= 1 - r.min_confidence
+) WHERE rank <= n_items;
