@@ -320,3 +320,90 @@ SELECT request_id, CAST(rank AS INTEGER) AS rank, itemid, score, confidence_lowe
   FROM req_cands c JOIN resolved r USING (request_id), als_q q
   WHERE (c.als_score + q.q) - (c.als_score - q.q) <= 1 - r.min_confidence
 ) WHERE rank <= n_items;
+
+-- define: served_once
+SELECT request_id, rank, any_value(ts) AS ts, any_value(user_id) AS user_id, any_value(model_version) AS model_version,
+       any_value(item_id) AS item_id, any_value(score) AS score,
+       any_value(confidence_lower) AS confidence_lower, any_value(confidence_upper) AS confidence_upper,
+       any_value(CASE WHEN regexp_full_match(trim(user_id), '[0-9]+') THEN TRY_CAST(trim(user_id) AS BIGINT) END) AS visitorid,
+       any_value(CASE WHEN regexp_full_match(trim(item_id), '[0-9]+') THEN TRY_CAST(trim(item_id) AS BIGINT) END) AS itemid
+FROM served_recs GROUP BY request_id, rank;
+
+-- define: served_actuals
+-- needs: served_once, events_clean
+SELECT s.*,
+       CAST(coalesce((SELECT max(coalesce(e.event_type, 0)) FROM events_clean e
+                      WHERE e.visitorid = s.visitorid AND e.itemid = s.itemid
+                        AND epoch_us(e.event_ts) >= epoch_us(s.ts) AND epoch_us(e.event_ts) < epoch_us(s.ts) + 86400000000), 0) AS DOUBLE) AS actual,
+       EXISTS (SELECT 1 FROM events_clean e WHERE e.visitorid = s.visitorid AND e.itemid = s.itemid
+                 AND epoch_us(e.event_ts) >= epoch_us(s.ts) AND epoch_us(e.event_ts) < epoch_us(s.ts) + 86400000000) AS clicked,
+       EXISTS (SELECT 1 FROM events_clean e WHERE e.visitorid = s.visitorid AND e.itemid = s.itemid AND e.event_type = 3
+                 AND epoch_us(e.event_ts) >= epoch_us(s.ts) AND epoch_us(e.event_ts) < epoch_us(s.ts) + 86400000000) AS converted
+FROM served_once s;
+
+-- define: drift_samples
+-- needs: events_clean
+WITH per AS (
+  SELECT CASE WHEN event_ts < TIMESTAMP '2026-08-01 00:00:00' THEN 'baseline' ELSE 'current' END AS period, visitorid,
+         CAST(count(*) AS DOUBLE) AS total_events,
+         CAST(count(DISTINCT itemid) AS DOUBLE) AS unique_items_viewed,
+         CAST(count(*) FILTER (WHERE event_type = 3) AS DOUBLE) AS total_purchases,
+         (epoch_us(max(event_ts)) - epoch_us(min(event_ts))) / 86400000000.0 AS activity_duration_days,
+         (count(*) FILTER (WHERE event_type = 2)) / greatest(count(*) FILTER (WHERE event_type = 1), 1)::DOUBLE AS view_to_cart_rate,
+         (count(*) FILTER (WHERE event_type = 3)) / greatest(count(*) FILTER (WHERE event_type = 2), 1)::DOUBLE AS cart_to_purchase_rate
+  FROM events_clean GROUP BY 1, 2
+)
+SELECT period, feature, value FROM per
+UNPIVOT (value FOR feature IN (total_events, unique_items_viewed, total_purchases, activity_duration_days, view_to_cart_rate, cart_to_purchase_rate));
+
+-- define: ks
+-- needs: drift_samples
+WITH c AS (
+  SELECT feature, value, count(*) FILTER (WHERE period = 'baseline') AS c1, count(*) FILTER (WHERE period = 'current') AS c2
+  FROM drift_samples GROUP BY feature, value
+),
+cum AS (
+  SELECT feature,
+         sum(c1) OVER (PARTITION BY feature ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS k1,
+         sum(c2) OVER (PARTITION BY feature ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS k2,
+         sum(c1) OVER (PARTITION BY feature) AS n1, sum(c2) OVER (PARTITION BY feature) AS n2
+  FROM c
+),
+d AS (SELECT feature, any_value(n1) AS n1, any_value(n2) AS n2, max(abs(k1 / n1 - k2 / n2)) AS d FROM cum GROUP BY feature HAVING any_value(n1) > 0 AND any_value(n2) > 0),
+t AS (SELECT *, d * sqrt(n1 * n2 / (n1 + n2)) AS t FROM d)
+SELECT feature, CAST(n1 AS BIGINT) AS n_baseline, CAST(n2 AS BIGINT) AS n_current, d AS ks_statistic,
+       CASE WHEN t < 0.2 THEN 1.0
+            ELSE least(greatest(2 * (SELECT sum(CASE WHEN j % 2 = 1 THEN 1.0 ELSE -1.0 END * exp(-2.0 * j * j * t * t)) FROM range(1, 101) r(j)), 0.0), 1.0) END AS p_value
+FROM t;
+
+-- define: records
+SELECT log,
+       TRY_CAST(json_extract_string(line, '$.timestamp') AS TIMESTAMP) AS record_ts,
+       CASE WHEN log = 'performance' THEN json_extract_string(line, '$.model_version') END AS model_version,
+       CASE WHEN log = 'performance' THEN TRY_CAST(json_extract(line, '$.ndcg') AS DOUBLE) END AS ndcg,
+       CASE WHEN log = 'performance' THEN TRY_CAST(json_extract(line, '$.uncertainty_metrics.avg_confidence_interval') AS DOUBLE) END AS avg_confidence_interval,
+       CASE WHEN log = 'performance' THEN TRY_CAST(json_extract(line, '$.uncertainty_metrics.coverage') AS DOUBLE) END AS coverage,
+       CASE WHEN log = 'drift' THEN TRY_CAST(json_extract(line, '$.drift_detected') AS BOOLEAN) END AS drift_detected,
+       CASE WHEN log = 'drift' THEN CAST(coalesce(len(json_keys(line, '$.drift_metrics')), 0) AS INTEGER) END AS drift_features,
+       CASE WHEN log = 'drift' THEN coalesce(list_bool_or(list_transform(
+            map_values(TRY_CAST(json_extract(line, '$.drift_metrics') AS MAP(VARCHAR, STRUCT(ks_statistic DOUBLE, p_value DOUBLE, mean_difference DOUBLE, std_difference DOUBLE)))),
+            lambda e: e.p_value < 0.05)), false) END AS drifted
+FROM (SELECT DISTINCT written_at, log, line FROM monitor_log)
+WHERE json_valid(line) AND json_type(line) = 'OBJECT';
+
+-- define: recent
+-- needs: records
+SELECT * FROM records WHERE record_ts >= (SELECT max(record_ts) FROM records) - INTERVAL 7 DAY;
+
+-- define: decision
+-- needs: recent, records
+SELECT (SELECT max(record_ts) FROM records) AS as_of,
+       count(*) FILTER (WHERE log = 'performance') AS n_performance,
+       count(*) FILTER (WHERE log = 'drift') AS n_drift,
+       arg_min(ndcg, record_ts) FILTER (WHERE log = 'performance' AND ndcg IS NOT NULL) AS first_ndcg,
+       arg_max(ndcg, record_ts) FILTER (WHERE log = 'performance' AND ndcg IS NOT NULL) AS last_ndcg,
+       CASE WHEN arg_min(ndcg, record_ts) FILTER (WHERE log = 'performance' AND ndcg IS NOT NULL) <> 0 THEN
+         (arg_min(ndcg, record_ts) FILTER (WHERE log = 'performance' AND ndcg IS NOT NULL) - arg_max(ndcg, record_ts) FILTER (WHERE log = 'performance' AND ndcg IS NOT NULL))
+         / arg_min(ndcg, record_ts) FILTER (WHERE log = 'performance' AND ndcg IS NOT NULL) END AS degradation,
+       arg_max(drifted, record_ts) FILTER (WHERE log = 'drift') AS latest_drift_detected
+FROM recent;
