@@ -273,3 +273,25 @@ def feature_freshness(snapshots: DataFrame, expected: list[str], as_of_micros: i
         age.alias("age_seconds"),
         (F.col("built_at").isNull() | (age > F.lit(float(max_age_seconds)))).alias("stale"),
     )
+
+
+def serving_activity(served: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Per UTC date: served items (count, requests, mean score and width) and accepted events by type."""
+    once = served.dropDuplicates(["request_id", "rank"])
+    s = once.groupBy(F.to_date("ts").alias("date")).agg(
+        F.count(F.lit(1)).alias("count"),
+        F.count_distinct("request_id").alias("requests"),
+        F.avg("score").alias("mean_score"),
+        F.avg(F.col("confidence_upper") - F.col("confidence_lower")).alias("mean_width"),
+    ).select("date", F.lit("served").alias("series"), "count", "requests", "mean_score", "mean_width")
+    e = accepted.where(F.col("event_ts").isNotNull()).groupBy(F.to_date("event_ts").alias("date"), "event_type").agg(
+        F.count(F.lit(1)).alias("count")
+    ).select(
+        "date",
+        F.concat(F.lit("event:"), F.col("event_type")).alias("series"),
+        "count",
+        F.lit(None).cast("bigint").alias("requests"),
+        F.lit(None).cast("double").alias("mean_score"),
+        F.lit(None).cast("double").alias("mean_width"),
+    )
+    return s.unionByName(e)

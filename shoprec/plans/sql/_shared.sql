@@ -407,3 +407,28 @@ SELECT (SELECT max(record_ts) FROM records) AS as_of,
          / arg_min(ndcg, record_ts) FILTER (WHERE log = 'performance' AND ndcg IS NOT NULL) END AS degradation,
        arg_max(drifted, record_ts) FILTER (WHERE log = 'drift') AS latest_drift_detected
 FROM recent;
+
+-- define: posts_parsed
+SELECT arrival_ts, body,
+       json_valid(body) AND json_type(body) = 'OBJECT' AS is_object,
+       json_extract_string(body, '$.user_id') AS user_id,
+       json_extract_string(body, '$.item_id') AS item_id,
+       json_extract_string(body, '$.event_type') AS event_type,
+       json_extract_string(body, '$.timestamp') AS ts_text,
+       TRY_CAST(json_extract(body, '$.metadata') AS MAP(VARCHAR, VARCHAR)) AS metadata
+FROM event_posts;
+
+-- define: accepted
+-- needs: posts_parsed
+SELECT user_id || '_' || ts_text AS event_id, user_id, item_id, event_type, ts_text AS "timestamp",
+       TRY_CAST(ts_text AS TIMESTAMPTZ) AS event_ts, left(ts_text, 10) AS event_date,
+       min(arrival_ts) AS arrival_ts, first(metadata ORDER BY arrival_ts) AS metadata
+FROM posts_parsed
+WHERE is_object AND user_id IS NOT NULL AND item_id IS NOT NULL AND event_type IS NOT NULL AND ts_text IS NOT NULL
+  AND regexp_full_match(ts_text, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
+GROUP BY user_id, item_id, event_type, ts_text;
+
+-- define: requests_once
+SELECT request_id, any_value(ts) AS ts, any_value(user_id) AS user_id, any_value(status) AS status,
+       any_value(latency_ms) AS latency_ms
+FROM request_log GROUP BY request_id;
