@@ -7,14 +7,22 @@ snapshot (``user_factors``, ``item_factors``) score exactly those vectors;
 
 from __future__ import annotations
 
+import json
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoprec.operators import activity, candidates, conformal, evaluation, retrieval
-from shoprec.plans.features import events_clean
-from shoprec.session import run_folder, use_utc
+from shoprec.operators import activity, candidates, conformal, evaluation, ranking, retrieval
+from shoprec.plans.features import (
+    build_item_features,
+    build_user_features,
+    category_tree,
+    events_clean,
+    item_properties,
+)
+from shoprec.session import materialize, run_folder, use_utc
+from shoprec.sources import sinks
 from shoprec.sources.tables import read_table
 
 
@@ -119,4 +127,128 @@ def conformal_coverage(spark: SparkSession, root: str) -> DataFrame:
     return conformal.coverage(train, "actual_score")
 
 
-QUANTILE = Fraction(4, 5)
+
+# ---------------------------------------------------------------- the ranker
+def ranking_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The ranker's training set over the snapshot candidates and the feature tables."""
+    events = events_clean(spark, root)
+    props = item_properties(spark, root)
+    return ranking.ranking_dataset(
+        split_candidates(spark, root),
+        build_user_features(events, props),
+        build_item_features(events, props, category_tree(spark, root)),
+    )
+
+
+def ranking_dataset(spark: SparkSession, root: str) -> DataFrame:
+    return ranking_rows(spark, root)
+
+
+def fitted_ranker(spark: SparkSession, root: str, rows: DataFrame | None = None):
+    rows = rows if rows is not None else materialize(ranking_rows(spark, root), "ranking_rows")
+    ranker = ranking.Ranker(ranking.feature_columns(rows)).fit(rows)
+    return ranker, rows
+
+
+def ranker_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Fits the ranker, saves it with its parameters, reloads it and scores every candidate."""
+    ranker, rows = fitted_ranker(spark, root)
+    path = ranker.save(run_folder(spark, "ranker"))
+    restored = ranking.Ranker.load(spark, path)
+    return restored.predict(rows).select("visitorid", "itemid", "is_validation", "score")
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    ranker, _ = fitted_ranker(spark, root)
+    path = sinks.write_csv_report(ranker.importance(spark), run_folder(spark, "feature_importance"))
+    return sinks.read_csv_report(spark, path, "feature string, importance double")
+
+
+def regressor_holdout(spark: SparkSession, root: str) -> DataFrame:
+    rows = materialize(ranking_rows(spark, root), "ranking_rows")
+    n_train, n_test, r2 = ranking.holdout_r2(rows)
+    return spark.createDataFrame([(n_train, n_test, r2)], "n_train bigint, n_test bigint, r2 double")
+
+
+def tune_ranker(spark: SparkSession, root: str, out: str, grid=None) -> DataFrame:
+    """Grid search on the last time fold; the best ranker is saved under ``out`` with its parameters."""
+    rows = materialize(ranking_rows(spark, root), "ranking_rows")
+    folds = materialize(candidates.time_series_folds(rows.select("visitorid", "itemid", "candidate_ts")), "folds")
+    last = folds.where(F.col("fold") == candidates.FOLDS)
+    features = ranking.feature_columns(rows)
+    train = rows.join(last.where(F.col("role") == "train").select("visitorid", "itemid"), ["visitorid", "itemid"])
+    validation = rows.join(last.where(F.col("role") == "validation").select("visitorid", "itemid"), ["visitorid", "itemid"])
+    results, best = ranking.tune(
+        train, validation, features, grid or ranking.GRID, parallelism=spark.sparkContext.defaultParallelism
+    )
+    if best is not None:
+        best[2].save(f"{out}/best_ranker")
+        spark.createDataFrame([(json.dumps(best[0]),)], "best string").coalesce(1).write.mode("overwrite").text(
+            f"{out}/best_params"
+        )
+    best_point = best[0] if best else None
+    table = [
+        (
+            float(p["learning_rate"]), int(p["depth"]), float(p["l2_leaf_reg"]), float(p["random_strength"]),
+            float(p["bagging_temperature"]), None if ndcg is None else float(ndcg), p == best_point,
+        )
+        for p, ndcg in results
+    ]
+    return spark.createDataFrame(
+        table,
+        "learning_rate double, depth int, l2_leaf_reg double, random_strength double, bagging_temperature double, "
+        "validation_ndcg double, is_best boolean",
+    )
+
+
+def ranker_tune(spark: SparkSession, root: str) -> DataFrame:
+    return tune_ranker(spark, root, run_folder(spark, "ranker_tune"))
+
+
+def training_run(spark: SparkSession, root: str, out: str, grid=None) -> DataFrame:
+    """The daily training job, with every model saved under ``out``.
+
+    Index the interactions, fit ALS on them, take each user's 100 best items
+    from the new factors, label them and split them in time, tune the ranker
+    on the last time fold (``grid``; the full grid by default), fit it with
+    the best settings, calibrate intervals on its validation residuals, and
+    save the factors, id maps, ranker and calibration. Returns a manifest.
+    """
+    use_utc(spark)
+    events = events_clean(spark, root)
+    matrix = materialize(activity.interaction_matrix(events), "interaction_matrix")
+    indexed, users, items = retrieval.index_interactions(matrix)
+    factors = retrieval.fit_als(indexed, users, items)
+    factors.save(f"{out}/als")
+    restored = retrieval.FactorModel.load(spark, f"{out}/als")
+    top = materialize(retrieval.top_candidates(restored.user_factors(), restored.item_factors(), 100), "candidates")
+    split = candidates.time_split(candidates.label_candidates(top, matrix), candidates.candidate_timestamps(top, matrix))
+    props = item_properties(spark, root)
+    rows = materialize(
+        ranking.ranking_dataset(
+            split, build_user_features(events, props), build_item_features(events, props, category_tree(spark, root))
+        ),
+        "ranking_rows",
+    )
+    features = ranking.feature_columns(rows)
+    folds = candidates.time_series_folds(rows.select("visitorid", "itemid", "candidate_ts"))
+    last = materialize(folds.where(F.col("fold") == candidates.FOLDS), "last_fold")
+    train = rows.join(last.where(F.col("role") == "train").select("visitorid", "itemid"), ["visitorid", "itemid"])
+    valid = rows.join(last.where(F.col("role") == "validation").select("visitorid", "itemid"), ["visitorid", "itemid"])
+    _, best = ranking.tune(train, valid, features, grid or ranking.GRID, parallelism=spark.sparkContext.defaultParallelism)
+    point = best[0] if best else ranking.grid_points()[0]
+    ranker = ranking.ranker_for(point, features, ranking.ROUNDS).fit(rows)
+    ranker.save(f"{out}/ranker")
+    n, q_rank, q = conformal.calibrate(ranker.predict(rows.where(F.col("is_validation"))), "score", "label")
+    conformal.calibration_table(spark, n, q_rank, q).write.mode("overwrite").parquet(f"{out}/calibration")
+    manifest = [
+        ("als", f"{out}/als", json.dumps({"users": restored.user_map.count(), "items": restored.item_map.count()})),
+        ("candidates", "", json.dumps({"rows": rows.count()})),
+        ("ranker", f"{out}/ranker", json.dumps({"params": point, "rounds_used": ranker.rounds_used()})),
+        ("calibration", f"{out}/calibration", json.dumps({"n": n, "q_rank": q_rank, "q": q})),
+    ]
+    return spark.createDataFrame(manifest, "artifact string, path string, detail string")
+
+
+def model_training_run(spark: SparkSession, root: str) -> DataFrame:
+    return training_run(spark, root, run_folder(spark, "model_training"))
