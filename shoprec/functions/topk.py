@@ -7,9 +7,11 @@ multiplies one query block with one target block in NumPy and keeps, per
 query, only its best k targets of that block. A final per-query ranking merges
 the at most ``k`` survivors of every target block.
 
-The target blocks are broadcast when their total size, computed from the row
-count and vector length, is under ``broadcast_bytes``; otherwise the block
-pairs are formed by a shuffle join on the target block id.
+When the targets' total size, computed from the row count and vector
+length, is under ``broadcast_bytes``, they form a single broadcast block and
+each task ranks its queries against all targets directly (no merge shuffle).
+Otherwise targets are hash-blocked, block pairs are formed by a shuffle join
+on the target block id, and a per-query window merges the block winners.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ _OUT = T.StructType(
         T.StructField("tid", T.LongType()),
         T.StructField("score", T.DoubleType()),
         T.StructField("k", T.IntegerType()),
+        T.StructField("rank", T.IntegerType()),
     ]
 )
 
@@ -57,10 +60,57 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int, self_pos: int | None) ->
     return cand[order]
 
 
+def _best_in_one_chunk(s, q_ids, t_ids, ks, qn, tn, cosine):
+    """Vectorised best-k of every query row of one score matrix, exact with ties.
+
+    All rows are partitioned at once; a row whose cut falls inside a run of
+    equal scores is redone exactly with :func:`_best`.
+    """
+    if cosine:
+        s = s / np.outer(qn, tn)
+    n = s.shape[1]
+    key = s.copy()
+    if cosine:
+        pos = {int(v): j for j, v in enumerate(t_ids)}
+        for i, qid in enumerate(q_ids):
+            j = pos.get(int(qid))
+            if j is not None:
+                s[i, j] = 1.0
+                key[i, j] = np.inf
+    kmax = int(min(max(int(ks.max()), 0), n))
+    if kmax == 0:
+        return [np.empty(0, dtype=np.int64)] * len(q_ids), [np.empty(0)] * len(q_ids)
+    take = min(kmax + 1, n)
+    part = np.argpartition(-key, take - 1, axis=1)[:, :take] if take < n else np.tile(np.arange(n), (len(q_ids), 1))
+    kv = np.take_along_axis(key, part, 1)
+    order = np.lexsort((t_ids[part], -kv), axis=1)
+    part = np.take_along_axis(part, order, 1)
+    kv = np.take_along_axis(kv, order, 1)
+    out_idx, out_val = [], []
+    for i in range(len(q_ids)):
+        k = int(min(max(int(ks[i]), 0), n))
+        idx = part[i, :k]
+        if take < n and k > 0 and kv[i, k - 1] == kv[i, take - 1]:
+            self_pos = int(np.nonzero(key[i] == np.inf)[0][0]) if cosine and np.isinf(key[i]).any() else None
+            idx = _best(s[i], t_ids, k, self_pos)
+        out_idx.append(idx)
+        out_val.append(s[i, idx])
+    return out_idx, out_val
+
+
+CHUNK_COLUMNS = 8192
+
+
 def _score_pairs(cosine: bool):
+    """Scores one (query block, target block) pair per input row and keeps each query's best k.
+
+    Targets are processed in chunks of ``CHUNK_COLUMNS`` so the score matrix of
+    a task stays small whatever the block size; a running best-k is kept per query.
+    """
+
     def run(batches):
         for pdf in batches:
-            qid_out, tid_out, score_out, k_out = [], [], [], []
+            qid_out, tid_out, score_out, k_out, rank_out = [], [], [], [], []
             for q_ids, q_vecs, q_k, t_ids, t_vecs in zip(
                 pdf["q_ids"], pdf["q_vecs"], pdf["q_k"], pdf["t_ids"], pdf["t_vecs"]
             ):
@@ -68,23 +118,51 @@ def _score_pairs(cosine: bool):
                 t_ids = np.asarray(t_ids, dtype=np.int64)
                 q = np.stack([np.asarray(v, dtype=np.float64) for v in q_vecs])
                 t = np.stack([np.asarray(v, dtype=np.float64) for v in t_vecs])
-                s = q @ t.T
-                if cosine:
-                    qn = np.sqrt((q * q).sum(axis=1))
-                    tn = np.sqrt((t * t).sum(axis=1))
-                    s = s / np.outer(qn, tn)
-                t_pos = {int(v): i for i, v in enumerate(t_ids)} if cosine else {}
-                for i, kq in enumerate(q_k):
-                    self_pos = t_pos.get(int(q_ids[i])) if cosine else None
-                    row = s[i]
-                    if self_pos is not None:
-                        row = row.copy()
-                        row[self_pos] = 1.0
-                    sel = _best(row, t_ids, int(kq), self_pos)
-                    qid_out.append(np.full(sel.shape[0], q_ids[i], dtype=np.int64))
-                    tid_out.append(t_ids[sel])
-                    score_out.append(row[sel])
-                    k_out.append(np.full(sel.shape[0], int(kq), dtype=np.int32))
+                qn = np.sqrt((q * q).sum(axis=1)) if cosine else None
+                tn = np.sqrt((t * t).sum(axis=1)) if cosine else None
+                ks = np.asarray(q_k, dtype=np.int64)
+                if len(t_ids) <= CHUNK_COLUMNS:
+                    best_idx, best_val = _best_in_one_chunk(q @ t.T, q_ids, t_ids, ks, qn, tn, cosine)
+                    for i in range(len(q_ids)):
+                        m = best_idx[i].shape[0]
+                        qid_out.append(np.full(m, q_ids[i], dtype=np.int64))
+                        tid_out.append(t_ids[best_idx[i]])
+                        score_out.append(best_val[i])
+                        k_out.append(np.full(m, int(ks[i]), dtype=np.int32))
+                        rank_out.append(np.arange(1, m + 1, dtype=np.int32))
+                    continue
+                best_idx = [np.empty(0, dtype=np.int64) for _ in range(len(q_ids))]
+                best_val = [np.empty(0, dtype=np.float64) for _ in range(len(q_ids))]
+                for start in range(0, len(t_ids), CHUNK_COLUMNS):
+                    stop = min(start + CHUNK_COLUMNS, len(t_ids))
+                    s = q @ t[start:stop].T
+                    if cosine:
+                        s = s / np.outer(qn, tn[start:stop])
+                    chunk_ids = t_ids[start:stop]
+                    for i in range(len(q_ids)):
+                        row = s[i]
+                        self_pos = None
+                        if cosine:
+                            hit = np.nonzero(chunk_ids == q_ids[i])[0]
+                            if hit.size:
+                                self_pos = int(hit[0])
+                                row = row.copy()
+                                row[self_pos] = 1.0
+                        sel = _best(row, chunk_ids, int(ks[i]), self_pos)
+                        idx = np.concatenate([best_idx[i], sel + start])
+                        val = np.concatenate([best_val[i], row[sel]])
+                        key = val.copy()
+                        if cosine:
+                            key[t_ids[idx] == q_ids[i]] = np.inf
+                        keep = np.lexsort((t_ids[idx], -key))[: int(ks[i])]
+                        best_idx[i], best_val[i] = idx[keep], val[keep]
+                for i in range(len(q_ids)):
+                    m = best_idx[i].shape[0]
+                    qid_out.append(np.full(m, q_ids[i], dtype=np.int64))
+                    tid_out.append(t_ids[best_idx[i]])
+                    score_out.append(best_val[i])
+                    k_out.append(np.full(m, int(ks[i]), dtype=np.int32))
+                    rank_out.append(np.arange(1, m + 1, dtype=np.int32))
             if qid_out:
                 yield pd.DataFrame(
                     {
@@ -92,6 +170,7 @@ def _score_pairs(cosine: bool):
                         "tid": np.concatenate(tid_out),
                         "score": np.concatenate(score_out),
                         "k": np.concatenate(k_out),
+                        "rank": np.concatenate(rank_out),
                     }
                 )
 
@@ -124,7 +203,8 @@ def block_top_k(
             [], "qid bigint, rank int, tid bigint, score double"
         )
     dim = len(t.select("vec").first()["vec"])
-    nt = max(1, math.ceil(n_targets / block_rows))
+    single = n_targets * dim * 8 <= broadcast_bytes
+    nt = 1 if single else max(1, math.ceil(n_targets / block_rows))
     nq = max(1, math.ceil(n_queries / block_rows))
     t_blocks = t.select(_blocks(t, nt, "tblock"), "id", "vec").groupBy("tblock").agg(
         F.collect_list("id").alias("t_ids"), F.collect_list("vec").alias("t_vecs")
@@ -132,10 +212,15 @@ def block_top_k(
     q_blocks = q.select(_blocks(q, nq, "qblock"), "id", "vec", "k").groupBy("qblock").agg(
         F.collect_list("id").alias("q_ids"), F.collect_list("vec").alias("q_vecs"), F.collect_list("k").alias("q_k")
     )
-    fanned = q_blocks.select("*", F.explode(F.sequence(F.lit(0), F.lit(nt - 1))).alias("tblock"))
-    target_side = F.broadcast(t_blocks) if n_targets * dim * 8 <= broadcast_bytes else t_blocks
-    pairs = fanned.join(target_side, "tblock").select("q_ids", "q_vecs", "q_k", "t_ids", "t_vecs")
-    partial = pairs.mapInPandas(_score_pairs(cosine), _OUT)
+    if single:
+        # The whole target set is one block of checked size: broadcast it and rank inside the task.
+        keyed = q_blocks.withColumn("tblock", F.pmod(F.col("qblock"), F.lit(nt)).cast("long"))
+        pairs = keyed.join(F.broadcast(t_blocks), "tblock")
+        scored = pairs.select("q_ids", "q_vecs", "q_k", "t_ids", "t_vecs").mapInPandas(_score_pairs(cosine), _OUT)
+        return scored.select("qid", "rank", "tid", "score")
+    fanned = q_blocks.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(nt - 1).cast("long"))).alias("tblock"))
+    pairs = fanned.join(t_blocks, "tblock").select("q_ids", "q_vecs", "q_k", "t_ids", "t_vecs")
+    partial = pairs.mapInPandas(_score_pairs(cosine), _OUT).drop("rank")
     order = [F.col("score").desc(), F.col("tid").asc()]
     if cosine:
         order = [(F.col("qid") == F.col("tid")).desc(), *order]

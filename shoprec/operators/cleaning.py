@@ -64,15 +64,19 @@ def item_property_table(latest: DataFrame) -> DataFrame:
 
     The latest text decides: an invalid newest price gives NULL even when an
     older price was valid. Conditional aggregation with a fixed list of names
-    replaces a data-dependent pivot.
+    replaces a data-dependent pivot. Accepts either the latest values (one row
+    per item and property, with ``updated_at``) or the raw change log (with
+    ``timestamp``), in which case picking the latest value and pivoting happen
+    in the same single aggregate per item.
     """
+    names = (*NUMERIC_PROPERTIES, *ID_PROPERTIES, *TEXT_PROPERTIES)
+    order = "timestamp" if "timestamp" in latest.columns else "updated_at"
+    rows = latest.where(F.col("value").isNotNull()) if order == "timestamp" else latest
 
     def pick(name):
-        return F.max(F.when(F.col("property") == F.lit(name), F.col("value")))
+        return F.max(F.when(F.col("property") == F.lit(name), F.struct(F.col(order).alias("t"), F.col("value"))))
 
-    wide = latest.groupBy("itemid").agg(
-        *[pick(p).alias(p) for p in (*NUMERIC_PROPERTIES, *ID_PROPERTIES, *TEXT_PROPERTIES)]
-    )
+    wide = rows.groupBy("itemid").agg(*[pick(p)["value"].alias(p) for p in names])
     return wide.select(
         "itemid",
         decimal_or_null("available").alias("available"),

@@ -25,8 +25,9 @@ def events_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def item_properties(spark: SparkSession, root: str) -> DataFrame:
+    """The typed item property table, straight from the change log in one aggregate per item."""
     use_utc(spark)
-    return cleaning.item_property_table(cleaning.latest_item_properties(read_item_properties(spark, root)))
+    return cleaning.item_property_table(read_item_properties(spark, root))
 
 
 def category_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -225,10 +226,7 @@ def feature_build(spark: SparkSession, root: str, out: str) -> DataFrame:
         return spark.read.parquet(paths[name])
 
     events = publish("events_clean", cleaning.clean_events(read_table(spark, root, "shop_events")))
-    props = publish(
-        "item_properties",
-        cleaning.item_property_table(cleaning.latest_item_properties(read_item_properties(spark, root))),
-    )
+    props = publish("item_properties", cleaning.item_property_table(read_item_properties(spark, root)))
     tree = cleaning.clean_category_tree(read_table(spark, root, "category_tree"))
     publish("category_features", category.category_hierarchy(tree))
     publish("user_features", build_user_features(events, props))

@@ -71,6 +71,10 @@ def ks_drift(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.ks_drift(drift_samples(spark, root))
 
 
+def ks_drift_point_mass(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.ks_drift(drift_samples(spark, root), mode="point_mass")
+
+
 def moment_drift(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.moment_drift(drift_samples(spark, root))
 

@@ -43,8 +43,9 @@ def _matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_candidates(spark: SparkSession, root: str) -> DataFrame:
-    top = snapshot_candidates(spark, root)
-    matrix = _matrix(spark, root)
+    """Labelled snapshot candidates split in time; candidates and matrix are stored once and reused."""
+    top = materialize(snapshot_candidates(spark, root), "candidates")
+    matrix = materialize(_matrix(spark, root), "interaction_matrix")
     return candidates.time_split(candidates.label_candidates(top, matrix), candidates.candidate_timestamps(top, matrix))
 
 
