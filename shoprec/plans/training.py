@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoprec.operators import activity, candidates, conformal, evaluation, ranking, retrieval
+from shoprec.operators import activity, candidates, conformal, evaluation, lambdarank, ranking, retrieval
 from shoprec.plans.features import (
     build_item_features,
     build_user_features,
@@ -146,8 +146,9 @@ def ranking_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fitted_ranker(spark: SparkSession, root: str, rows: DataFrame | None = None):
+    """The group-wise (LambdaRank) ranker fitted on the training rows; validation rows stop boosting."""
     rows = rows if rows is not None else materialize(ranking_rows(spark, root), "ranking_rows")
-    ranker = ranking.Ranker(ranking.feature_columns(rows)).fit(rows)
+    ranker = lambdarank.LambdaRanker(ranking.feature_columns(rows)).fit(rows)
     return ranker, rows
 
 
@@ -155,7 +156,7 @@ def ranker_fit(spark: SparkSession, root: str) -> DataFrame:
     """Fits the ranker, saves it with its parameters, reloads it and scores every candidate."""
     ranker, rows = fitted_ranker(spark, root)
     path = ranker.save(run_folder(spark, "ranker"))
-    restored = ranking.Ranker.load(spark, path)
+    restored = lambdarank.LambdaRanker.load(spark, path)
     return restored.predict(rows).select("visitorid", "itemid", "is_validation", "score")
 
 
@@ -212,7 +213,8 @@ def training_run(spark: SparkSession, root: str, out: str, grid=None) -> DataFra
     Index the interactions, fit ALS on them, take each user's 100 best items
     from the new factors, label them and split them in time, tune the ranker
     on the last time fold (``grid``; the full grid by default), fit it with
-    the best settings, calibrate intervals on its validation residuals, and
+    the best learning rate, depth and leaf size as a group-wise (LambdaRank)
+    ranker, calibrate intervals on its validation residuals, and
     save the factors, id maps, ranker and calibration. Returns a manifest.
     """
     use_utc(spark)
@@ -238,7 +240,9 @@ def training_run(spark: SparkSession, root: str, out: str, grid=None) -> DataFra
     valid = rows.join(last.where(F.col("role") == "validation").select("visitorid", "itemid"), ["visitorid", "itemid"])
     _, best = ranking.tune(train, valid, features, grid or ranking.GRID, parallelism=spark.sparkContext.defaultParallelism)
     point = best[0] if best else ranking.grid_points()[0]
-    ranker = ranking.ranker_for(point, features, ranking.ROUNDS).fit(rows)
+    ranker = lambdarank.LambdaRanker(
+        features, learning_rate=point["learning_rate"], depth=int(point["depth"]), min_instances=int(point["l2_leaf_reg"])
+    ).fit(rows)
     ranker.save(f"{out}/ranker")
     n, q_rank, q = conformal.calibrate(ranker.predict(rows.where(F.col("is_validation"))), "score", "label")
     conformal.calibration_table(spark, n, q_rank, q).write.mode("overwrite").parquet(f"{out}/calibration")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoprec.functions import ordering
 from shoprec.functions.topk import block_top_k
-from shoprec.operators import ranking, retrieval, serving
+from shoprec.operators import lambdarank, ranking, retrieval, serving
 from shoprec.plans import features, monitoring, serving as serving_plans, streams, training
 from shoprec.plans.sql import reference_sql
 from shoprec.sources.tables import read_table
@@ -137,12 +137,12 @@ def test_ranker_restores_identical_scores_and_refuses_untrained(spark, scratch):
     root = data_root(SMALL)
     ranker, rows = training.fitted_ranker(spark, root)
     ranker.save(f"{scratch}/ranker")
-    again = ranking.Ranker.load(spark, f"{scratch}/ranker")
+    again = lambdarank.LambdaRanker.load(spark, f"{scratch}/ranker")
     a = {(r["visitorid"], r["itemid"]): r["score"] for r in ranker.predict(rows).collect()}
     b = {(r["visitorid"], r["itemid"]): r["score"] for r in again.predict(rows).collect()}
     assert a == b and all(math.isfinite(v) for v in a.values())
     with pytest.raises(RuntimeError):
-        ranking.Ranker(["x"]).predict(rows)
+        lambdarank.LambdaRanker(["x"]).predict(rows)
     imp = ranker.importance(spark).collect()
     assert [r["importance"] for r in imp] == sorted((r["importance"] for r in imp), reverse=True)
     assert {r["feature"] for r in imp} == set(ranking.feature_columns(rows))
