@@ -207,3 +207,29 @@ def test_recommend_batch_answers_every_found_request(spark):
     for r in recs.collect():
         for e in r["recommendations"]:
             assert e["confidence_lower"] <= e["score"] <= e["confidence_upper"]
+
+
+@pytest.mark.parametrize("hours", [24, 48])
+def test_aggregated_horizon_equals_event_join(spark, hours):
+    from shoprec.operators import evaluation
+
+    root = data_root("odd")
+    events = features.events_clean(spark, root)
+    rows = evaluation.served_rows(read_table(spark, root, "served_recs")).select(
+        "request_id", "rank", "visitorid", "itemid", "ts"
+    )
+    fast = evaluation.hits_in_horizon(rows, events, True, hours).groupBy("request_id", "rank").agg(
+        F.max("_w").alias("w")
+    )
+    slow = evaluation.events_in_horizon(rows, events, True, hours).groupBy("request_id", "rank").agg(
+        F.max(F.coalesce("event_type", F.lit(0))).alias("w")
+    )
+    assert sorted(fast.collect()) == sorted(slow.collect())
+    req = rows.select("request_id", "visitorid", "ts").distinct()
+    fast_items = evaluation.hits_in_horizon(req, events, False, hours).groupBy("request_id").agg(
+        F.count_distinct("_item").alias("n")
+    )
+    slow_items = evaluation.events_in_horizon(req, events, False, hours).groupBy("request_id").agg(
+        F.count_distinct("itemid").alias("n")
+    )
+    assert sorted(fast_items.collect()) == sorted(slow_items.collect())
