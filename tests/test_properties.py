@@ -233,3 +233,47 @@ def test_aggregated_horizon_equals_event_join(spark, hours):
         F.count_distinct("itemid").alias("n")
     )
     assert sorted(fast_items.collect()) == sorted(slow_items.collect())
+
+
+def test_session_stream_resumes_from_checkpoint(spark, scratch):
+    from shoprec.streaming import sessions
+
+    root = data_root(SMALL)
+    store = streams.ingest_posts(spark, root, f"{scratch}/ingest")
+    table = sessions.SessionTable(spark, f"{scratch}/sessions", store.accepted)
+
+    def run():
+        stream = spark.readStream.schema(ingest.ACCEPTED_SCHEMA).parquet(store.accepted_path)
+        sessions.run_sessions(stream, table, f"{scratch}/ckpt")
+        return sorted(map(tuple, table.read().collect()), key=str)
+
+    first = run()
+    assert first and run() == first
+
+
+def test_snapshot_is_reread_when_stale(spark, scratch):
+    from shoprec.streaming import lookup
+
+    path = f"{scratch}/snap"
+    features.user_feature_table(spark, data_root(SMALL)).write.parquet(path)
+    now = [0.0]
+    cache = lookup.SnapshotCache(spark, path, clock=lambda: now[0])
+    cache.get()
+    now[0] = 3599.0
+    cache.get()
+    assert cache.reads == 1
+    now[0] = 3601.0
+    cache.get()
+    assert cache.reads == 2
+
+
+def test_importance_report_is_headed_csv(spark):
+    import glob
+    import os
+
+    out = training.feature_importance(spark, data_root(SMALL))
+    assert out.columns == ["feature", "importance"] and out.count() > 0
+    root = spark.sparkContext.getCheckpointDir().replace("file:", "")
+    files = sorted(glob.glob(os.path.join(root, "shoprec-runs", "feature_importance-*", "*.csv")), key=os.path.getmtime)
+    with open(files[-1]) as fh:
+        assert fh.readline().strip() == "feature,importance"
