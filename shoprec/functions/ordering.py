@@ -31,14 +31,23 @@ def _names(cols: Sequence) -> list:
     return list(cols)
 
 
-def sort_into_slices(df: DataFrame, keys: Sequence[str], order: Sequence, checkpoint: bool = True) -> DataFrame:
+def sort_into_slices(
+    df: DataFrame, keys: Sequence[str], order: Sequence, checkpoint: bool = True, break_ties: bool = False
+) -> DataFrame:
     """Globally sorts ``df`` by keys then order and tags each row.
 
     ``_slice`` is the sorted partition a row landed in and ``_rid`` increases
     along the global order (it is the slice index in the high bits and the row's
-    place in the slice in the low bits).
+    place in the slice in the low bits). With ``break_ties`` a per-row value is
+    appended to the order, so that a run of equal sort keys (many rows with
+    one value) is still spread over several slices; use it where the order
+    among equal keys does not matter.
     """
-    ordered = df.orderBy(*_names(keys), *_names(order))
+    extra = []
+    if break_ties:
+        df = df.withColumn("_tie", F.monotonically_increasing_id())
+        extra = ["_tie"]
+    ordered = df.orderBy(*_names(keys), *_names(order), *extra)
     tagged = ordered.select(
         "*", F.spark_partition_id().alias(SLICE), F.monotonically_increasing_id().alias(RID)
     )
@@ -139,7 +148,7 @@ def values_at_fraction(df: DataFrame, keys: Sequence[str], value: str, fractions
     one row per key with ``n`` and one column ``q<i>`` per fraction.
     """
     base = df.where(F.col(value).isNotNull()).select(*keys, value)
-    tagged = sort_into_slices(base, keys, [value])
+    tagged = sort_into_slices(base, keys, [value], break_ties=True)
     pos = position_within(tagged, keys, "_pos")
     sizes = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")) if keys else tagged.agg(F.count(F.lit(1)).alias("n"))
     wanted = []

@@ -31,7 +31,7 @@ def candidate_timestamps(candidates: DataFrame, matrix: DataFrame) -> DataFrame:
 
 def exact_order_values(values: DataFrame, column: str, positions: list[int]) -> dict[int, object]:
     """Values at the given 0-based positions of ``column`` in ascending order (a few rows only)."""
-    tagged = ordering.sort_into_slices(values.select(column), [], [column])
+    tagged = ordering.sort_into_slices(values.select(column), [], [column], break_ties=True)
     placed = ordering.position_within(tagged, [], "_pos")
     rows = placed.where(F.col("_pos").isin(sorted(set(positions)))).select("_pos", column).collect()
     return {r["_pos"]: r[column] for r in rows}

@@ -6,22 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoprec.functions import ordering
-from shoprec.operators.sessions import EVENT_ORDER
+from shoprec.operators.sessions import sorted_events
 
 
-def _ordered(events: DataFrame) -> DataFrame:
-    rows = events.select("visitorid", "itemid", "event", "event_ts")
-    return ordering.sort_into_slices(rows, ["visitorid"], list(EVENT_ORDER))
-
-
-def event_transitions(events: DataFrame) -> DataFrame:
+def event_transitions(events: DataFrame, tagged: DataFrame | None = None) -> DataFrame:
     """P(next name | name) over each visitor's whole history, across visits.
 
     The full matrix of from-names (with a successor) and to-names (seen as a
     successor) is produced by exploding the short list of distinct successor
     names onto each from-name, so unseen pairs appear with 0.0.
     """
-    nxt = ordering.next_within(_ordered(events), ["visitorid"], "event", "next_event")
+    tagged = tagged if tagged is not None else sorted_events(events)
+    nxt = ordering.next_within(tagged, ["visitorid"], "event", "next_event")
     pairs = nxt.where(F.col("next_event").isNotNull()).groupBy("event", "next_event").agg(F.count(F.lit(1)).alias("n"))
     to_names = [r["next_event"] for r in pairs.select("next_event").distinct().collect()]
     if not to_names:
@@ -39,9 +35,10 @@ def event_transitions(events: DataFrame) -> DataFrame:
     )
 
 
-def user_event_sequences(events: DataFrame) -> DataFrame:
+def user_event_sequences(events: DataFrame, tagged: DataFrame | None = None) -> DataFrame:
     """Each visitor's whole history as event names joined by '->' in time order, uncapped."""
-    joined = ordering.ordered_concat_within(_ordered(events), ["visitorid"], "event", "->", "event_sequence")
+    tagged = tagged if tagged is not None else sorted_events(events)
+    joined = ordering.ordered_concat_within(tagged, ["visitorid"], "event", "->", "event_sequence")
     return joined.select("visitorid", "event_sequence", F.col("_count").cast("bigint").alias("n_events"))
 
 

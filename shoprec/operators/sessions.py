@@ -18,10 +18,20 @@ SESSION_TIMEOUT_MINUTES = 30
 EVENT_ORDER = ("event_ts", "itemid", "event")
 
 
-def sessionize(events: DataFrame, timeout_minutes: float = SESSION_TIMEOUT_MINUTES) -> DataFrame:
-    """Numbers each visitor's visits from 1; a gap strictly over the timeout starts a new one."""
+def sorted_events(events: DataFrame) -> DataFrame:
+    """Events sorted into slices by visitor and time, shared by visits, transitions and sequences."""
     rows = events.select("visitorid", "itemid", "event", "event_ts", "event_type")
-    tagged = ordering.sort_into_slices(rows, ["visitorid"], list(EVENT_ORDER))
+    return ordering.sort_into_slices(rows, ["visitorid"], list(EVENT_ORDER))
+
+
+def sessionize(
+    events: DataFrame, timeout_minutes: float = SESSION_TIMEOUT_MINUTES, tagged: DataFrame | None = None
+) -> DataFrame:
+    """Numbers each visitor's visits from 1; a gap strictly over the timeout starts a new one.
+
+    ``tagged`` may pass the output of :func:`sorted_events` to reuse one sort.
+    """
+    tagged = tagged if tagged is not None else sorted_events(events)
     with_prev = ordering.previous_within(tagged, ["visitorid"], "event_ts", "_prev_ts")
     timeout_us = int(round(timeout_minutes * 60 * MICROS_PER_SECOND))
     starts = with_prev.withColumn(

@@ -28,24 +28,25 @@ ITEM_COLUMNS = (
 )
 
 
-def user_feature_table(activity, funnel, windows, session_stats, price_profile, diversity) -> DataFrame:
-    """One row per visitor with events; parts without a row for the visitor give NULLs."""
-    out = activity
-    for part in (funnel, windows, session_stats, price_profile, diversity):
+def user_feature_table(summary, session_stats, price_profile, diversity) -> DataFrame:
+    """One row per visitor with events; parts without a row for the visitor give NULLs.
+
+    ``summary`` holds the activity, funnel and window columns (one row per visitor).
+    """
+    out = summary
+    for part in (session_stats, price_profile, diversity):
         out = out.join(part, "visitorid", "left")
     return out.select(*USER_COLUMNS)
 
 
-def item_feature_table(
-    activity, funnel, popularity, properties, windows, bands, zscore, tree
-) -> DataFrame:
-    """One row per item with events; price and categoryid appear once."""
+def item_feature_table(summary, properties, bands, zscore, tree) -> DataFrame:
+    """One row per item with events; price and categoryid appear once.
+
+    ``summary`` holds the activity, funnel, popularity and window columns (one row per item).
+    """
     paths = tree.groupBy("categoryid").agg(F.min("category_path").alias("category_path"))
     out = (
-        activity.join(funnel, "itemid", "left")
-        .join(popularity, "itemid", "left")
-        .join(properties, "itemid", "left")
-        .join(windows, "itemid", "left")
+        summary.join(properties, "itemid", "left")
         .join(bands.select("itemid", "price_bucket"), "itemid", "left")
         .join(zscore.select("itemid", "price_vs_category"), "itemid", "left")
         .join(paths, "categoryid", "left")

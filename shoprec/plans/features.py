@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoprec.operators import activity, category, cleaning, price, sequences, sessions, tables, temporal
-from shoprec.session import run_folder, use_utc
+from shoprec.session import materialize, run_folder, use_utc
 from shoprec.sources import schemas, sinks
-from shoprec.sources.tables import read_item_properties, read_table
+from shoprec.sources.tables import read_item_properties, read_raw, read_table
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -34,31 +34,34 @@ def category_tree(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.clean_category_tree(read_table(spark, root, "category_tree"))
 
 
-def user_parts(events: DataFrame, props: DataFrame) -> dict[str, DataFrame]:
-    sess = sessions.session_features(sessions.sessionize(events))
+def user_parts(
+    events: DataFrame, props: DataFrame, pairs: DataFrame | None = None, ordered: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    pairs = pairs if pairs is not None else activity.pair_summary(events)
+    sess = sessions.session_features(sessions.sessionize(events, tagged=ordered))
     counts = category.user_category_counts(events, props)
     return {
-        "activity": activity.user_activity(events),
-        "funnel": activity.user_funnel(events),
-        "windows": temporal.user_window_features(events),
+        "summary": activity.visitor_summary(pairs),
         "session_stats": sessions.user_session_stats(sess),
         "price_profile": price.user_price_profile(events, price.item_price_bands(props)),
         "diversity": category.category_diversity(counts),
     }
 
 
-def build_user_features(events: DataFrame, props: DataFrame) -> DataFrame:
-    return tables.user_feature_table(**user_parts(events, props))
+def build_user_features(
+    events: DataFrame, props: DataFrame, pairs: DataFrame | None = None, ordered: DataFrame | None = None
+) -> DataFrame:
+    """The visitor feature table; activity, funnel and windows come from one shared pair summary,
+    visit statistics from the events sorted by visitor (``ordered``, sorted here when not given)."""
+    return tables.user_feature_table(**user_parts(events, props, pairs, ordered))
 
 
-def build_item_features(events: DataFrame, props: DataFrame, tree: DataFrame) -> DataFrame:
-    act = activity.item_activity(events)
+def build_item_features(events: DataFrame, props: DataFrame, tree: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """The item feature table; activity, funnel, popularity and windows come from the pair summary."""
+    pairs = pairs if pairs is not None else activity.pair_summary(events)
     return tables.item_feature_table(
-        act,
-        activity.item_funnel(events),
-        activity.item_popularity(act),
+        activity.item_summary(pairs),
         props,
-        temporal.item_window_features(events),
         price.item_price_bands(props),
         price.item_price_zscore(props),
         tree,
@@ -210,12 +213,16 @@ FEATURE_TABLES = (
 )
 
 
-def feature_build(spark: SparkSession, root: str, out: str) -> DataFrame:
+def feature_build(spark: SparkSession, root: str, out: str, fmt: str = "parquet") -> DataFrame:
     """The daily feature job: raw tables in, nine feature tables written under ``out``.
 
+    ``fmt`` is ``parquet`` or ``csv`` (headed exports, read with their declared schemas).
+
     Cleaned events are written first and every later table reads that written
     copy, so all tables come from one reading of the raw inputs and the lineage
-    of each later stage starts at a stored table. Returns a manifest with the
+    of each later stage starts at a stored table. One (visitor, item) pair
+    summary, stored under the checkpoint root, feeds the visitor, item and
+    interaction tables, so the events are shuffled once for all of them. Returns a manifest with the
     row count of every written table.
     """
     use_utc(spark)
@@ -225,16 +232,18 @@ def feature_build(spark: SparkSession, root: str, out: str) -> DataFrame:
         paths[name] = sinks.write_table(df, f"{out}/{name}")
         return spark.read.parquet(paths[name])
 
-    events = publish("events_clean", cleaning.clean_events(read_table(spark, root, "shop_events")))
-    props = publish("item_properties", cleaning.item_property_table(read_item_properties(spark, root)))
-    tree = cleaning.clean_category_tree(read_table(spark, root, "category_tree"))
+    events = publish("events_clean", cleaning.clean_events(read_raw(spark, root, "shop_events", fmt)))
+    props = publish("item_properties", cleaning.item_property_table(read_item_properties(spark, root, fmt)))
+    tree = cleaning.clean_category_tree(read_raw(spark, root, "category_tree", fmt))
     publish("category_features", category.category_hierarchy(tree))
-    publish("user_features", build_user_features(events, props))
-    publish("item_features", build_item_features(events, props, tree))
-    publish("interaction_matrix", activity.interaction_matrix(events))
-    publish("session_features", sessions.session_features(sessions.sessionize(events)))
-    publish("event_transitions", sequences.event_transitions(events))
-    publish("top_event_sequences", sequences.top_event_sequences(sequences.user_event_sequences(events)))
+    pairs = materialize(activity.pair_summary(events), "pair_summary")
+    ordered = sessions.sorted_events(events)
+    publish("user_features", build_user_features(events, props, pairs, ordered))
+    publish("item_features", build_item_features(events, props, tree, pairs))
+    publish("interaction_matrix", activity.matrix_from_pairs(pairs))
+    publish("session_features", sessions.session_features(sessions.sessionize(events, tagged=ordered)))
+    publish("event_transitions", sequences.event_transitions(events, tagged=ordered))
+    publish("top_event_sequences", sequences.top_event_sequences(sequences.user_event_sequences(events, tagged=ordered)))
     rows = [(name, spark.read.parquet(paths[name]).count()) for name in FEATURE_TABLES]
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
     return spark.createDataFrame(rows, schema)

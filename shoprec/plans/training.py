@@ -134,10 +134,11 @@ def ranking_rows(spark: SparkSession, root: str) -> DataFrame:
     """The ranker's training set over the snapshot candidates and the feature tables."""
     events = events_clean(spark, root)
     props = item_properties(spark, root)
+    pairs = materialize(activity.pair_summary(events), "pair_summary")
     return ranking.ranking_dataset(
         split_candidates(spark, root),
-        build_user_features(events, props),
-        build_item_features(events, props, category_tree(spark, root)),
+        build_user_features(events, props, pairs),
+        build_item_features(events, props, category_tree(spark, root), pairs),
     )
 
 
@@ -227,9 +228,12 @@ def training_run(spark: SparkSession, root: str, out: str, grid=None) -> DataFra
     top = materialize(retrieval.top_candidates(restored.user_factors(), restored.item_factors(), 100), "candidates")
     split = candidates.time_split(candidates.label_candidates(top, matrix), candidates.candidate_timestamps(top, matrix))
     props = item_properties(spark, root)
+    pairs = materialize(activity.pair_summary(events), "pair_summary")
     rows = materialize(
         ranking.ranking_dataset(
-            split, build_user_features(events, props), build_item_features(events, props, category_tree(spark, root))
+            split,
+            build_user_features(events, props, pairs),
+            build_item_features(events, props, category_tree(spark, root), pairs),
         ),
         "ranking_rows",
     )

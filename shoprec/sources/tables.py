@@ -22,14 +22,32 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Reads a headed CSV export with a declared schema (never inferred)."""
-    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    """Reads a headed CSV export with a declared schema (never inferred).
 
+    Columns are matched by the header names, so an export may order them differently.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
-def read_item_properties(spark: SparkSession, root: str) -> DataFrame:
+
+def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """One raw export of a folder, as ``<name>.parquet`` or as a headed ``<name>.csv``."""
+    if fmt == "csv":
+        return read_csv(spark, f"{root.rstrip('/')}/{name}.csv", schemas.TABLES[name])
+    return read_table(spark, root, name)
+
+
+def read_item_properties(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """Both property exports appended by column name; repeated rows are kept."""
-    part1 = read_table(spark, root, "item_props_part1")
-    part2 = read_table(spark, root, "item_props_part2")
+    part1 = read_raw(spark, root, "item_props_part1", fmt)
+    part2 = read_raw(spark, root, "item_props_part2", fmt)
     return union_property_parts(part1, part2)
 
 

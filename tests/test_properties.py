@@ -277,3 +277,19 @@ def test_importance_report_is_headed_csv(spark):
     files = sorted(glob.glob(os.path.join(root, "shoprec-runs", "feature_importance-*", "*.csv")), key=os.path.getmtime)
     with open(files[-1]) as fh:
         assert fh.readline().strip() == "feature,importance"
+
+
+def test_feature_build_from_csv_exports_matches_parquet(spark, scratch):
+    import duckdb
+
+    root = data_root(SMALL)
+    csv_root = f"{scratch}/csv"
+    import os
+
+    os.makedirs(csv_root)
+    con = duckdb.connect()
+    for name in ("shop_events", "item_props_part1", "item_props_part2", "category_tree"):
+        con.execute(f"COPY (SELECT * FROM read_parquet('{root}/{name}.parquet')) TO '{csv_root}/{name}.csv' (HEADER)")
+    from_csv = {r["table_name"]: r["row_count"] for r in features.feature_build(spark, csv_root, f"{scratch}/a", "csv").collect()}
+    from_parquet = {r["table_name"]: r["row_count"] for r in features.feature_build(spark, root, f"{scratch}/b").collect()}
+    assert from_csv == from_parquet
