@@ -8,7 +8,6 @@ snapshot (``user_factors``, ``item_factors``) score exactly those vectors;
 from __future__ import annotations
 
 import json
-from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
