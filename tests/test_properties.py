@@ -293,3 +293,16 @@ def test_feature_build_from_csv_exports_matches_parquet(spark, scratch):
     from_csv = {r["table_name"]: r["row_count"] for r in features.feature_build(spark, csv_root, f"{scratch}/a", "csv").collect()}
     from_parquet = {r["table_name"]: r["row_count"] for r in features.feature_build(spark, root, f"{scratch}/b").collect()}
     assert from_csv == from_parquet
+
+
+@pytest.mark.parametrize("name", ["request_success_errors", "recent_metrics", "user_window_features"])
+def test_results_do_not_depend_on_the_session_zone(spark, name):
+    from shoprec.plans.sql import reference_sql as sql
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        job = {"request_success_errors": streams, "recent_metrics": monitoring, "user_window_features": features}[name]
+        root = data_root(SMALL)
+        assert_matches(getattr(job, name)(spark, root), sql(name), duck(root))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
