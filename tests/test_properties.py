@@ -306,3 +306,24 @@ def test_results_do_not_depend_on_the_session_zone(spark, name):
         assert_matches(getattr(job, name)(spark, root), sql(name), duck(root))
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_session_stream_over_several_batches_equals_whole_table(spark, scratch):
+    from shoprec.streaming import sessions
+
+    root = data_root(SMALL)
+    store = streams.ingest_posts(spark, root, f"{scratch}/ingest")
+    table = sessions.SessionTable(spark, f"{scratch}/sessions", store.accepted)
+    stream = (
+        spark.readStream.schema(ingest.ACCEPTED_SCHEMA).option("maxFilesPerTrigger", 40).parquet(store.accepted_path)
+    )
+    progress = []
+    query = (
+        stream.writeStream.foreachBatch(lambda df, i: (progress.append(i), table.refresh(df, i)))
+        .option("checkpointLocation", f"{scratch}/ckpt")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    assert len(progress) > 1
+    assert_matches(table.read(), reference_sql("stream_session_features"), duck(root))
