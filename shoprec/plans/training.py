@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoprec.operators import activity, candidates, conformal, evaluation, lambdarank, ranking, retrieval
@@ -260,3 +260,64 @@ def training_run(spark: SparkSession, root: str, out: str, grid=None) -> DataFra
 
 def model_training_run(spark: SparkSession, root: str) -> DataFrame:
     return training_run(spark, root, run_folder(spark, "model_training"))
+
+
+# ---------------------------------------------------------------- a hold-out check of the ranker
+HOLDOUT_DAYS = 28
+HOLDOUT_ROUNDS = 50
+HOLDOUT_PATIENCE = 10
+VALIDATION_SHARE_BUCKETS = 5
+
+
+def ranker_holdout_ndcg(spark: SparkSession, root: str, days: int = HOLDOUT_DAYS) -> DataFrame:
+    """The group-wise ranker judged on labels it could not see.
+
+    Features come from events before a cut-off (the latest event minus
+    ``days``), labels from the interaction strength of each candidate pair
+    after it. Visitors are split whole into training and validation by a hash
+    of their id (one bucket in five validates). Every candidate row is used in
+    one of the two splits. Returns, per split, the visitors with a positive
+    label and the mean NDCG of the ranker's ordering beside that of the ALS
+    ordering on the same rows.
+    """
+    events = events_clean(spark, root)
+    latest = activity.latest_event_micros(events)
+    cut = latest - days * 86_400_000_000
+    before = events.where(F.unix_micros("event_ts") < F.lit(cut).cast("bigint"))
+    after = events.where(F.unix_micros("event_ts") >= F.lit(cut).cast("bigint"))
+    props = item_properties(spark, root)
+    pairs = materialize(activity.pair_summary(before), "pair_summary")
+    top = materialize(snapshot_candidates(spark, root), "candidates")
+    labels = activity.interaction_matrix(after, latest).select(
+        "visitorid", "itemid", F.col("interaction_value").alias("label")
+    )
+    split = F.pmod(F.xxhash64("visitorid"), F.lit(VALIDATION_SHARE_BUCKETS)) == 0
+    cands = top.join(labels, ["visitorid", "itemid"], "left").select(
+        "visitorid", "itemid", "als_score", F.coalesce("label", F.lit(0.0)).alias("label"), split.alias("is_validation")
+    )
+    rows = materialize(
+        ranking.candidate_features(
+            cands,
+            build_user_features(before, props, pairs),
+            build_item_features(before, props, category_tree(spark, root), pairs),
+        ),
+        "holdout_rows",
+    )
+    ranker = lambdarank.LambdaRanker(
+        ranking.feature_columns(rows), rounds=HOLDOUT_ROUNDS, patience=HOLDOUT_PATIENCE
+    ).fit(rows)
+    scored = ranker.predict(rows).select("visitorid", "itemid", "label", "score", "als_score", "is_validation")
+    out = []
+    for name, flag in (("train", False), ("validation", True)):
+        part = scored.where(F.col("is_validation") == flag)
+        ranked = evaluation.list_ndcg_ap(_ranked(part, "score"), ["visitorid"], "rank", "label")
+        als = evaluation.list_ndcg_ap(_ranked(part, "als_score"), ["visitorid"], "rank", "label")
+        r = ranked.agg(F.count("ndcg").alias("users"), F.avg("ndcg").alias("ndcg")).first()
+        a = als.agg(F.avg("ndcg").alias("ndcg")).first()
+        out.append((name, int(r["users"]), r["ndcg"], a["ndcg"], ranker.rounds_used()))
+    return spark.createDataFrame(out, "split string, users bigint, ranker_ndcg double, als_ndcg double, rounds int")
+
+
+def _ranked(rows: DataFrame, score: str) -> DataFrame:
+    w = Window.partitionBy("visitorid").orderBy(F.col(score).desc(), F.col("itemid").asc())
+    return rows.withColumn("rank", F.row_number().over(w))

@@ -84,3 +84,11 @@ def test_training_run_saves_loadable_models(spark, scratch):
     assert ranker.rounds_used() >= 0
     cal = spark.read.parquet(manifest["calibration"]["path"]).first()
     assert cal["alpha"] == pytest.approx(0.1) and cal["q_rank"] >= 1
+
+
+def test_ranker_beats_als_order_on_held_out_labels(spark):
+    rows = {r["split"]: r for r in training.ranker_holdout_ndcg(spark, data_root(SMALL)).collect()}
+    assert set(rows) == {"train", "validation"}
+    val = rows["validation"]
+    assert val["users"] > 0 and val["rounds"] >= 1
+    assert val["ranker_ndcg"] > val["als_ndcg"]
