@@ -5,11 +5,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoprec.llm import fingerprints, packing
+from shoprec.llm import fingerprints, line_dedup, mixing, packing
 from shoprec.llm import token_counts as counting
 from shoprec.session import run_folder
 
+#: Target mixture: weights among siblings, by level of the tree.
+MIXTURE = {
+    "domain": {"long": 0.7, "short": 0.3},
+    "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
+}
+#: Characters from which on a text counts as long-form.
+LONG_FORM = 4000
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -33,3 +42,20 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document, its edited text, and their likeness."""
     return fingerprints.fingerprint_documents(_table(spark, root, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the later occurrences of runs of three lines."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return line_dedup.dedupe_lines(docs)
+
+
+def with_domain(docs: DataFrame) -> DataFrame:
+    """Adds the mixture's top level: long-form or short-form text."""
+    return docs.withColumn("domain", F.when(F.length("text") >= LONG_FORM, "long").otherwise("short"))
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """The documents chosen for the target mixture, scarce sources up to twice."""
+    docs = with_domain(_table(spark, root, "documents"))
+    return mixing.mix_sources(docs, MIXTURE, budget_share=1.0, max_epochs=2)
