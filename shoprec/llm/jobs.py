@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoprec.llm import fingerprints, line_dedup, mixing, packing
+from shoprec.llm import fingerprints, line_dedup, mixing, packing, permutation_index, toxicity
 from shoprec.llm import token_counts as counting
-from shoprec.session import run_folder
+from shoprec.session import materialize, run_folder
 
 #: Target mixture: weights among siblings, by level of the tree.
 MIXTURE = {
@@ -59,3 +59,24 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """The documents chosen for the target mixture, scarce sources up to twice."""
     docs = with_domain(_table(spark, root, "documents"))
     return mixing.mix_sources(docs, MIXTURE, budget_share=1.0, max_epochs=2)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one, by cosine."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", "embedding")
+    return permutation_index.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def learn_toxicity(spark: SparkSession, docs: DataFrame, root: str) -> toxicity.ToxicityModel:
+    """The toxicity model of these documents and the folder's training labels."""
+    return toxicity.learn(materialize(toxicity.labelled_sample(docs, _table(spark, root, "labels")), "labelled"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labels."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    scored = toxicity.score_documents(docs, learn_toxicity(spark, docs, root))
+    predicted = (F.col("toxicity") >= toxicity.THRESHOLD).cast("int")
+    return scored.select(
+        "doc_id", toxicity.held_out().alias("held_out"), F.col("toxicity").alias("score"), predicted.alias("predicted")
+    )
