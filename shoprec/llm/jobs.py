@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoprec.llm import fingerprints, line_dedup, mixing, packing, permutation_index, toxicity
+from shoprec.llm import fingerprints, line_dedup, mixing, near_duplicates, packing, permutation_index, toxicity
 from shoprec.llm import token_counts as counting
 from shoprec.session import materialize, run_folder
 
@@ -80,3 +80,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "doc_id", toxicity.held_out().alias("held_out"), F.col("toxicity").alias("score"), predicted.alias("predicted")
     )
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Class of near duplicates and number of links of every document."""
+    return near_duplicates.near_duplicates(_table(spark, root, "documents").select("doc_id", "text"))
