@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoprec.llm import fingerprints, line_dedup, mixing, near_duplicates, packing, permutation_index, toxicity
+from shoprec.llm import (
+    fingerprints,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    packing,
+    permutation_index,
+    quality,
+    toxicity,
+)
 from shoprec.llm import token_counts as counting
 from shoprec.session import materialize, run_folder
 
@@ -24,19 +33,19 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Byte-level BPE token count of every document, through a fresh count cache."""
     cache = run_folder(spark, "token-cache")
-    return counting.count_tokens(_table(spark, root, "documents"), cache, _tokenizer("byte_bpe_50k.json"))
+    return counting.count_tokens(_table(spark, root, "documents"), cache, tokenizer_path("byte_bpe_50k.json"))
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 word-BPE tokens."""
-    return packing.pack_documents(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"))
+    return packing.pack_documents(_table(spark, root, "documents"), tokenizer_path("word_bpe_49k.json"))
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
@@ -85,3 +94,10 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """Class of near duplicates and number of links of every document."""
     return near_duplicates.near_duplicates(_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document from its text, its source and the source's language section; keep: at least even odds."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", "source", "lang")
+    weights = quality.learn_classifier(quality.labelled_sample(docs, _table(spark, root, "labels")))
+    return quality.score_quality(docs, weights).withColumn("keep", (F.col("quality") >= 0.5).cast("int"))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoprec.llm.lexicon import LexiconAutomaton
+from shoprec.llm.logistic import fit_logistic
 
 #: Labelled documents used for learning, about; beyond it they are sampled by a hash of their id.
 MAX_LABELLED = 20_000
@@ -76,18 +77,7 @@ def learn(labelled: DataFrame) -> ToxicityModel:
     ).reshape(-1, 3)
     if not terms or len(set(rows[:, 2])) < 2:
         return ToxicityModel(terms)
-    return ToxicityModel(terms, _fit_curve(np.c_[np.ones(len(rows)), rows[:, :2]], rows[:, 2]))
-
-
-def _fit_curve(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> tuple[float, ...]:
-    """Logistic regression by Newton's steps; the ridge keeps separable data finite."""
-    weights = np.zeros(x.shape[1])
-    for _ in range(30):
-        chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (chance - y) + ridge * weights
-        curvature = (x * (chance * (1 - chance))[:, None]).T @ x + ridge * np.eye(len(weights))
-        weights = weights - np.linalg.solve(curvature, slope)
-    return tuple(weights.tolist())
+    return ToxicityModel(terms, fit_logistic(np.c_[np.ones(len(rows)), rows[:, :2]], rows[:, 2]))
 
 
 def learn_terms(labelled: DataFrame) -> dict[str, tuple[float, float]]:
