@@ -13,6 +13,7 @@ from shoprec.llm import (
     mixing,
     near_duplicates,
     packing,
+    passages,
     permutation_index,
     quality,
     toxicity,
@@ -101,3 +102,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "text", "source", "lang")
     weights = quality.learn_classifier(quality.labelled_sample(docs, _table(spark, root, "labels")))
     return quality.score_quality(docs, weights).withColumn("keep", (F.col("quality") >= 0.5).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the bytes of 400-byte strings that occur more than once."""
+    return passages.remove_repeated_passages(_table(spark, root, "documents").select("doc_id", "text"))
