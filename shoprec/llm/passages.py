@@ -21,10 +21,10 @@ from shoprec.llm.suffix_array import common_prefixes, suffix_array
 from shoprec.session import materialize
 
 LENGTH, ANCHOR = 400, 64
-#: Bytes of a text hashed at a time.
-SEGMENT = 1 << 20
+#: Bytes hashed at a time.
+SEGMENT = 1 << 18
 #: Stretches in a shard, and stretches of one anchor that meet at once; of more, every two blocks meet.
-SHARD, BLOCK = 6_000, 512
+SHARD, BLOCK = 1_000, 512
 _STRETCH = "doc_id long, version long, anchor long, stretch long, start long, size int"
 
 
@@ -48,21 +48,43 @@ def _least_of_each(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(backward[:many], forward[width - 1:width - 1 + many])
 
 
-def stretches(data: bytes, length: int = LENGTH) -> Iterator[tuple[np.ndarray, ...]]:
-    """Anchor hash, content hash, start and size of the stretches that hold all strings of one anchor.
+def _parts(texts: list[bytes], length: int) -> Iterator[list[tuple[int, int, bytes]]]:
+    """Lists of (text, start, bytes) of about SEGMENT bytes; long texts are cut so that each string lies in one part."""
+    parts, total = [], 0
+    for i, text in enumerate(texts):
+        for base in range(0, len(text) - length + 1, SEGMENT):
+            parts.append((i, base, text[base:base + SEGMENT + length - 1]))
+            total += len(parts[-1][2])
+            if total >= SEGMENT:
+                yield parts
+                parts, total = [], 0
+    if parts:
+        yield parts
+
+
+def stretches(texts: list[bytes], length: int = LENGTH) -> Iterator[tuple[np.ndarray, ...]]:
+    """Text number, anchor hash, content hash, start and size of the stretches that hold all strings of one anchor.
 
     Each string of ``length`` bytes lies whole in exactly one stretch.
     """
-    for base in range(0, len(data) - length + 1, SEGMENT):
-        part = np.frombuffer(data, dtype=np.uint8)[base:base + SEGMENT + length - 1]
-        hashes = PrefixHashes(part)
+    for parts in _parts(texts, length):
+        hashes = PrefixHashes(np.frombuffer(b"".join(data for _, _, data in parts), dtype=np.uint8))
         mixed = (hashes.spans(ANCHOR) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32) << np.uint64(32)
         least = _least_of_each(mixed | np.arange(len(mixed), dtype=np.uint64), length - ANCHOR + 1)
-        anchors = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        first = np.concatenate([[0], np.flatnonzero(np.diff(anchors)) + 1])
-        ends = np.concatenate([first[1:], [len(anchors)]]) - 1 + length
-        at = anchors[first]
-        yield _span_hashes(hashes, at, at + ANCHOR), _span_hashes(hashes, first, ends), base + first, ends - first
+        sizes = np.array([len(data) for _, _, data in parts])
+        ends = np.cumsum(sizes)
+        # Strings that run into the next part are none; the rest change stretch with the anchor or the part.
+        inside = np.repeat(np.arange(len(parts)), sizes)[:len(least)]
+        starts = np.flatnonzero(np.arange(len(least)) + length <= ends[inside])
+        anchors, inside = (least[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64), inside[starts]
+        changes = np.flatnonzero((anchors[1:] != anchors[:-1]) | (inside[1:] != inside[:-1]))
+        first, last = np.concatenate([[0], changes + 1]), np.concatenate([changes, [len(starts) - 1]])
+        at, part, begin, end = anchors[first], inside[first], starts[first], starts[last] + length
+        owner, base = (np.array([p[k] for p in parts])[part] for k in (0, 1))
+        yield (
+            owner, _span_hashes(hashes, at, at + ANCHOR), _span_hashes(hashes, begin, end),
+            base + begin - (ends - sizes)[part], end - begin,
+        )
 
 
 def repeated_starts(texts: list[bytes], copies: np.ndarray, length: int) -> list[np.ndarray]:
@@ -101,11 +123,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, with_text: b
 
     def anchored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, version, text in zip(batch["doc_id"].astype("Int64"), batch["version"], batch["text"]):
-                for anchor, stretch, start, size in stretches(text.encode(), length):
-                    made = pd.DataFrame({"anchor": anchor, "stretch": stretch, "start": start, "size": size})
-                    made.insert(0, "doc_id", pd.array([doc_id] * len(made), dtype="Int64"))
-                    yield made.assign(version=version)
+            rows = batch[["doc_id", "version"]].astype({"doc_id": "Int64"})
+            for owner, anchor, stretch, start, size in stretches([text.encode() for text in batch["text"]], length):
+                made = rows.iloc[owner].reset_index(drop=True)
+                yield made.assign(anchor=anchor, stretch=stretch, start=start, size=size)
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -27,7 +27,7 @@ def _powers(which: int, inverse: bool, doublings: int) -> np.ndarray:
 
 
 def powers(which: int, n: int, inverse: bool = False) -> np.ndarray:
-    return _powers(which, inverse, max(16, (n - 1).bit_length()))[:n]
+    return _powers(which, inverse, max(20, (n - 1).bit_length()))[:n]
 
 
 class PrefixHashes:

@@ -60,7 +60,10 @@ def _induce(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.n
 
 
 def _names(text: np.ndarray, ordered: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
-    """Rank of each leftmost-smaller substring (up to the next one's start) in text order, equal ones alike."""
+    """Names of the leftmost-smaller substrings (up to the next one's start) in text order.
+
+    A name is the place, in order, of the first substring that is equal.
+    """
     place = np.searchsorted(leftmost, ordered)
     lengths = np.diff(leftmost, append=len(text))[place] + 1
     differs = lengths[1:] != lengths[:-1]
@@ -72,25 +75,37 @@ def _names(text: np.ndarray, ordered: np.ndarray, leftmost: np.ndarray) -> np.nd
         at += 1
         open_pairs = open_pairs[same & (lengths[open_pairs] > at)]
     names = np.empty(len(leftmost), dtype=np.int64)
-    names[place] = np.concatenate([[0], np.cumsum(differs)])
+    names[place] = _group_starts(differs)
     return names
 
 
+def _group_starts(differs: np.ndarray) -> np.ndarray:
+    """For each member of an ordered list, where its group starts; differs: whether a member starts one, from the second on."""
+    return np.maximum.accumulate(np.where(np.concatenate([[True], differs]), np.arange(len(differs) + 1), 0))
+
+
 def _sorted_by_names(names: np.ndarray) -> np.ndarray:
-    """The order of all suffixes of ``names``: spans of 1, 2, 4, ... names are ranked from their halves."""
-    span = 1
-    while True:
-        order = np.argsort(names, kind="stable")
-        if names[order[-1]] == len(names) - 1:
-            return order
-        following = np.zeros(len(names), dtype=np.int64)
-        following[:-span] = names[span:] + 1
-        both = names * (len(names) + 1) + following
+    """The order of all suffixes of ``names``: spans of 1, 2, 4, ... names are ranked from their halves.
+
+    Only suffixes that still share a name are sorted again.
+    """
+    n, span = len(names), 1
+    tied = np.flatnonzero(np.bincount(names, minlength=n)[names] > 1)
+    while len(tied):
+        ahead = tied + span
+        following = np.where(ahead < n, names[np.minimum(ahead, n - 1)] + 1, 0)
+        both = names[tied] * (n + 1) + following
         order = np.argsort(both)
-        ranked = np.concatenate([[0], np.cumsum(np.diff(both[order]) != 0)])
-        names = np.empty_like(names)
-        names[order] = ranked
+        tied, both = tied[order], both[order]
+        group = names[tied]
+        starts = _group_starts(both[1:] != both[:-1])
+        named = group + starts - _group_starts(group[1:] != group[:-1])
+        names[tied] = named
+        tied = tied[np.bincount(starts, minlength=len(starts))[starts] > 1]
         span *= 2
+    order = np.empty(n, dtype=np.int64)
+    order[names] = np.arange(n)
+    return order
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
