@@ -15,6 +15,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 # A whole number, optionally written with a trailing ".0".
 WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
 DIGITS_PATTERN = r"^[0-9]+$"
+WHITE_SPACE = " \t\n\r\f\v"
 
 
 def _col(c) -> Column:
@@ -23,19 +24,19 @@ def _col(c) -> Column:
 
 def decimal_or_null(c) -> Column:
     """Trimmed text read as a double when it is a plain decimal number, else NULL."""
-    t = F.trim(_col(c))
+    t = F.btrim(_col(c), F.lit(WHITE_SPACE))
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
 def whole_or_null(c) -> Column:
     """Trimmed text read as a bigint when it is a whole number (".0" allowed), else NULL."""
-    t = F.trim(_col(c))
+    t = F.btrim(_col(c), F.lit(WHITE_SPACE))
     return F.when(t.rlike(WHOLE_PATTERN), F.regexp_replace(t, r"\.0+$", "").try_cast("bigint"))
 
 
 def digits_id(c) -> Column:
     """An id given as text: trimmed, read as a bigint only when it is all digits."""
-    t = F.trim(_col(c))
+    t = F.btrim(_col(c), F.lit(WHITE_SPACE))
     return F.when(t.rlike(DIGITS_PATTERN), t.try_cast("bigint"))
 
 

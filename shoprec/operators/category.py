@@ -12,7 +12,7 @@ from shoprec.session import materialize
 DIVERSITY_EPSILON = 1e-10
 
 
-def category_closure(edges: DataFrame, max_levels: int = 10_000) -> DataFrame:
+def category_closure(edges: DataFrame) -> DataFrame:
     """All (ancestor, node) pairs of a directed parent->child edge table.
 
     Computed by iterated self-join: each round extends every known path by one
@@ -22,7 +22,7 @@ def category_closure(edges: DataFrame, max_levels: int = 10_000) -> DataFrame:
     """
     e = edges.select(F.col("parentid").alias("ancestor"), F.col("categoryid").alias("node")).distinct()
     levels = [materialize(e.where(F.col("ancestor") != F.col("node")), "closure")]
-    for _ in range(max_levels):
+    while True:
         step = (
             levels[-1].alias("f")
             .join(e.alias("e"), F.col("f.node") == F.col("e.ancestor"))

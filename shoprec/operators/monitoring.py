@@ -98,6 +98,8 @@ def ks_drift(samples: DataFrame, mode: str = "two_sample") -> DataFrame:
         F.count_if(F.col("period") == "baseline").alias("c1"), F.count_if(F.col("period") == "current").alias("c2")
     )
     sizes = counts.groupBy("feature").agg(F.sum("c1").alias("n_baseline"), F.sum("c2").alias("n_current"))
+    # One row per feature; features without rows in either period have no statistic.
+    sizes = F.broadcast(sizes.where((F.col("n_baseline") > 0) & (F.col("n_current") > 0)))
     tagged = ordering.sort_into_slices(counts, ["feature"], ["value"])
     cum = ordering.running_sum_within(tagged, ["feature"], "c1", "cum1")
     cum = ordering.running_sum_within(cum, ["feature"], "c2", "cum2")
@@ -106,7 +108,7 @@ def ks_drift(samples: DataFrame, mode: str = "two_sample") -> DataFrame:
         F.abs(F.col("cum1") / F.col("n_baseline") - F.col("cum2") / F.col("n_current")).alias("gap"),
     )
     d = gaps.groupBy("feature").agg(F.max("gap").alias("ks_statistic"))
-    out = sizes.where((F.col("n_baseline") > 0) & (F.col("n_current") > 0)).join(d, "feature")
+    out = sizes.join(d, "feature")
     return out.select(
         "feature",
         F.col("n_baseline").cast("bigint"),
@@ -118,7 +120,7 @@ def ks_drift(samples: DataFrame, mode: str = "two_sample") -> DataFrame:
 
 def _ks_point_mass(samples: DataFrame) -> DataFrame:
     means = samples.where(F.col("period") == "baseline").groupBy("feature").agg(F.avg("value").alias("_mean"))
-    cur = samples.where(F.col("period") == "current").join(means, "feature")
+    cur = samples.where(F.col("period") == "current").join(F.broadcast(means), "feature")
     agg = cur.groupBy("feature").agg(
         F.count(F.lit(1)).alias("n_current"),
         F.avg((F.col("value") < F.col("_mean")).cast("double")).alias("_below"),

@@ -213,8 +213,7 @@ def training_run(spark: SparkSession, root: str, out: str, grid=None) -> DataFra
     Index the interactions, fit ALS on them, take each user's 100 best items
     from the new factors, label them and split them in time, tune the ranker
     on the last time fold (``grid``; the full grid by default), fit it with
-    the best learning rate, depth and leaf size as a group-wise (LambdaRank)
-    ranker, calibrate intervals on its validation residuals, and
+    the best settings, calibrate intervals on its validation residuals, and
     save the factors, id maps, ranker and calibration. Returns a manifest.
     """
     use_utc(spark)
@@ -243,9 +242,7 @@ def training_run(spark: SparkSession, root: str, out: str, grid=None) -> DataFra
     valid = rows.join(last.where(F.col("role") == "validation").select("visitorid", "itemid"), ["visitorid", "itemid"])
     _, best = ranking.tune(train, valid, features, grid or ranking.GRID, parallelism=spark.sparkContext.defaultParallelism)
     point = best[0] if best else ranking.grid_points()[0]
-    ranker = lambdarank.LambdaRanker(
-        features, learning_rate=point["learning_rate"], depth=int(point["depth"]), min_instances=int(point["l2_leaf_reg"])
-    ).fit(rows)
+    ranker = ranking.ranker_for(point, features, rounds=lambdarank.ROUNDS).fit(rows)
     ranker.save(f"{out}/ranker")
     n, q_rank, q = conformal.calibrate(ranker.predict(rows.where(F.col("is_validation"))), "score", "label")
     conformal.calibration_table(spark, n, q_rank, q).write.mode("overwrite").parquet(f"{out}/calibration")

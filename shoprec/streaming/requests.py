@@ -22,7 +22,8 @@ PERCENTILES = (0.5, 0.95, 0.99)
 
 
 def request_stream(spark: SparkSession, root: str) -> DataFrame:
-    return spark.readStream.schema(schemas.REQUEST_LOG).option("pathGlobFilter", "request_log.parquet").parquet(root)
+    """The request log as a stream, whether the table is one file or a folder of part files."""
+    return spark.readStream.schema(schemas.REQUEST_LOG).parquet(f"{root}/request_log.parque[t]")
 
 
 def unique_requests(requests: DataFrame) -> DataFrame:
