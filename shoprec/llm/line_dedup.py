@@ -54,8 +54,9 @@ def dedupe_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     joined = parts.join(
         cut, F.col("id").eqNullSafe(F.col("cut_id")) & (F.col("version") == F.col("cut_version")), "left"
     )
-    result = joined.select(
-        "row.*", text.alias("text"), size.alias("n_lines"),
-        F.when(F.col("starts").isNull(), 0).otherwise(size - F.size(kept)).alias("n_removed"),
-    )
-    return result.select(*[F.col(f"`{c}`") for c in [c for c in docs.columns if c not in ("n_lines", "n_removed")]], "n_lines", "n_removed")
+    cut_size = F.when(F.col("starts").isNull(), 0).otherwise(size - F.size(kept))
+    # The row's own columns come back only here, so none of them can stand in for one used above.
+    made = joined.select("row", text.alias("made_text"), size.alias("made_size"), cut_size.alias("made_cut"))
+    columns = [F.col("made_text").alias("text") if c == "text" else F.col("row").getField(c).alias(c)
+               for c in docs.columns if c not in ("n_lines", "n_removed")]
+    return made.select(*columns, F.col("made_size").alias("n_lines"), F.col("made_cut").alias("n_removed"))
