@@ -78,7 +78,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
     kept_prefix is the length of the longest common start of the text and its edited text.
     A null text counts as empty. Null ids come last; rows with equal ids are ordered by
-    text, and repeated rows each keep a row. A single document is its own next.
+    a hash of their text, and repeated rows each keep a row. A single document is its own next.
 
     The texts are sorted once over the cluster. Only the last text of each sorted slice
     has its next elsewhere; those texts, one for each slice, are stored and joined.
@@ -109,9 +109,10 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
             yield _frame([_describe(*row, None, None) for row in rows], columns)
 
     slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.desc_nulls_last("doc_id"), F.asc("text")]
+    # Range bounds are sampled to the driver, so the order rests on a hash of the text, not on the text.
+    order = [F.desc_nulls_last("doc_id"), F.asc("version")]
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    ordered = texts.repartitionByRange(slices, *order).sortWithinPartitions(*order)
+    ordered = texts.withColumn("version", F.xxhash64("text")).repartitionByRange(slices, *order).sortWithinPartitions(*order)
     found = materialize(
         ordered.withColumn("slice", F.spark_partition_id()).mapInPandas(
             consecutive, RESULT + ", slice int, first_text string, last_text string"
