@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoprec.operators import activity, category, cleaning, price, sequences, sessions, tables, temporal
+from shoprec.operators import activity, category, cleaning, price, raw_checks, sequences, sessions, tables, temporal
 from shoprec.session import materialize, run_folder, use_utc
 from shoprec.sources import schemas, sinks
 from shoprec.sources.tables import read_item_properties, read_raw, read_table
@@ -68,7 +68,14 @@ def build_item_features(events: DataFrame, props: DataFrame, tree: DataFrame, pa
     )
 
 
-# ---------------------------------------------------------------- cleaning
+# ---------------------------------------------------------------- checks and cleaning
+def raw_data_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Failing rows of each quality check of the raw exports, to read before the daily build."""
+    return raw_checks.raw_data_checks(
+        read_table(spark, root, "shop_events"), read_item_properties(spark, root), read_table(spark, root, "category_tree")
+    )
+
+
 def clean_events(spark: SparkSession, root: str) -> DataFrame:
     return events_clean(spark, root)
 

@@ -11,11 +11,11 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoprec.operators import activity, evaluation, monitoring
+from shoprec.operators import activity, attribution, evaluation, monitoring
 from shoprec.plans import features
 from shoprec.session import run_folder, use_utc
 from shoprec.sources import sinks
-from shoprec.sources.tables import read_table
+from shoprec.sources.tables import read_item_properties, read_table
 
 
 def _served(spark: SparkSession, root: str) -> DataFrame:
@@ -40,6 +40,17 @@ def recommendation_ctr_conversion(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.recommendation_ctr_conversion(served_actuals(spark, root))
 
 
+def served_list_diversity(spark: SparkSession, root: str) -> DataFrame:
+    return evaluation.served_list_diversity(_served(spark, root), features.item_properties(spark, root))
+
+
+def purchase_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Every purchase with the recommendation that preceded it within a day and the price it was made at."""
+    return attribution.purchase_attribution(
+        features.events_clean(spark, root), _served(spark, root), read_item_properties(spark, root)
+    )
+
+
 def uncertainty_business_metrics(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.uncertainty_business_metrics(
         served_actuals(spark, root), features.events_clean(spark, root), features.item_properties(spark, root)

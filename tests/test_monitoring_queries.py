@@ -13,6 +13,7 @@ NAMES = [
     "performance_metrics", "ranking_mrr_precision_recall", "recommendation_ctr_conversion",
     "uncertainty_business_metrics", "uncertainty_summary", "reference_profile", "ks_drift", "moment_drift",
     "drift_verdict", "recent_metrics", "retraining_decision", "metrics_summary", "uncertainty_alerts",
+    "served_list_diversity", "purchase_attribution",
 ]
 
 
