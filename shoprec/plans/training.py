@@ -12,7 +12,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoprec.operators import activity, candidates, conformal, evaluation, lambdarank, ranking, retrieval
+from shoprec.operators import activity, candidates, conformal, evaluation, fold_in, lambdarank, ranking, retrieval
 from shoprec.plans.features import (
     build_item_features,
     build_user_features,
@@ -50,8 +50,12 @@ def split_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- retrieval
 def index_interactions(spark: SparkSession, root: str) -> DataFrame:
-    indexed, _, _ = retrieval.index_interactions(_matrix(spark, root))
-    return indexed
+    """The interactions by matrix coordinates; both id maps are written beside them."""
+    indexed, users, items = retrieval.index_interactions(_matrix(spark, root))
+    out = run_folder(spark, "indexed_interactions")
+    sinks.write_table(users, f"{out}/user_map")
+    sinks.write_table(items, f"{out}/item_map")
+    return spark.read.parquet(sinks.write_table(indexed, f"{out}/interactions"))
 
 
 def als_fit(spark: SparkSession, root: str) -> DataFrame:
@@ -71,6 +75,13 @@ def recommend_unseen(spark: SparkSession, root: str) -> DataFrame:
     return retrieval.recommend_unseen(users, items, events_clean(spark, root))
 
 
+def recommend_new_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best unseen items of visitors missing from the factor snapshot, without refitting the model."""
+    users, items = _factors(spark, root)
+    folded = materialize(fold_in.new_visitor_factors(items, _matrix(spark, root), users), "new_visitors")
+    return retrieval.recommend_unseen(folded, items, events_clean(spark, root))
+
+
 def similar_items(spark: SparkSession, root: str) -> DataFrame:
     _, items = _factors(spark, root)
     return retrieval.similar_items(items)
