@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoprec.operators import activity, attribution, evaluation, monitoring
 from shoprec.plans import features
-from shoprec.session import run_folder, use_utc
+from shoprec.session import materialize, run_folder, use_utc
 from shoprec.sources import sinks
 from shoprec.sources.tables import read_item_properties, read_table
 
@@ -202,31 +202,20 @@ def monitoring_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- freshness
-FRESHNESS_TABLES = ("user_features", "item_features", "interaction_matrix")
+SNAPSHOTS = {
+    "user_features": features.user_feature_table,
+    "item_features": features.item_feature_table,
+    "interaction_matrix": features.interaction_matrix,
+}
 
 
-def feature_freshness(spark: SparkSession, root: str) -> DataFrame:
-    """Builds the visitor and item snapshots, stamps each with the latest event time it saw,
-    and reports every expected snapshot's age at the latest event of the export."""
+def feature_freshness(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Builds the feature snapshots, notes when each was complete, and reports their age at ``as_of`` (default: now)."""
     use_utc(spark)
-    out = run_folder(spark, "snapshots")
-    events = features.events_clean(spark, root)
-    props = features.item_properties(spark, root)
-    tree = features.category_tree(spark, root)
     built = []
-    for name, table, stamp in (
-        ("user_features", features.build_user_features(events, props), "last_activity"),
-        ("item_features", features.build_item_features(events, props, tree), None),
-    ):
-        sinks.write_table(table, f"{out}/{name}")
-        built.append((name, f"{out}/{name}", stamp))
-    stamps = []
-    for name, path, stamp in built:
-        snap = spark.read.parquet(path)
-        col = F.max(stamp) if stamp else F.lit(None).cast("timestamp")
-        stamps.append(snap.agg(col.alias("built_at")).select(F.lit(name).alias("table_name"), "built_at"))
-    snapshots = stamps[0].unionByName(stamps[1])
-    item_built = events.agg(F.max("event_ts").alias("built_at")).select(F.lit("item_features").alias("table_name"), "built_at")
-    snapshots = snapshots.where(F.col("built_at").isNotNull()).unionByName(item_built)
-    as_of = activity.latest_event_micros(events)
-    return monitoring.feature_freshness(snapshots, list(FRESHNESS_TABLES), as_of)
+    for name, build in SNAPSHOTS.items():
+        materialize(build(spark, root), name)
+        built.append((name, dt.datetime.now(dt.timezone.utc)))
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
+    snapshots = spark.createDataFrame(built, "table_name string, built_at timestamp")
+    return monitoring.feature_freshness(snapshots, list(SNAPSHOTS), round(as_of.timestamp() * 1_000_000))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoprec.operators import lambdarank, retrieval
+from shoprec.operators import monitoring as operators_monitoring
 from shoprec.plans import monitoring, serving, training
 from tests.conftest import data_root
 
@@ -58,10 +60,23 @@ def test_monitoring_run_logs_both_records(spark, scratch):
     assert spark.read.parquet(f"{out}/run_snapshot").count() == 1
 
 
-def test_feature_freshness_flags_missing_snapshots(spark):
-    rows = {r["table_name"]: r for r in monitoring.feature_freshness(spark, data_root(SMALL)).collect()}
-    assert rows["interaction_matrix"]["stale"] and rows["interaction_matrix"]["built_at"] is None
-    assert not rows["user_features"]["stale"] and rows["user_features"]["age_seconds"] <= 3600
+def test_feature_freshness_measures_the_time_since_the_build(spark):
+    start = dt.datetime.now(dt.timezone.utc)
+    fresh = monitoring.feature_freshness(spark, data_root(SMALL)).collect()
+    took = (dt.datetime.now(dt.timezone.utc) - start).total_seconds()
+    assert {r["table_name"] for r in fresh} == {"user_features", "item_features", "interaction_matrix"}
+    assert all(0 <= r["age_seconds"] <= took and not r["stale"] for r in fresh)
+
+
+def test_snapshots_are_stale_after_an_hour_or_when_missing(spark):
+    built = dt.datetime(2026, 9, 1, 12, tzinfo=dt.timezone.utc)
+    rows = [("new", built), ("old", built - dt.timedelta(seconds=1)), ("old", built - dt.timedelta(days=1))]
+    snapshots = spark.createDataFrame(rows, "table_name string, built_at timestamp")
+    as_of = int(built.timestamp() + 3600) * 1_000_000
+    found = operators_monitoring.feature_freshness(snapshots, ["new", "old", "missing"], as_of).collect()
+    assert {r["table_name"]: (r["age_seconds"], r["stale"]) for r in found} == {
+        "new": (3600, False), "old": (3601, True), "missing": (None, True)
+    }
 
 
 def test_ranker_tune_covers_the_grid_once(spark):
