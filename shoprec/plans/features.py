@@ -185,14 +185,24 @@ def top_event_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- feature tables
-def user_feature_table(spark: SparkSession, root: str) -> DataFrame:
+def visitor_features(spark: SparkSession, root: str) -> DataFrame:
     return build_user_features(events_clean(spark, root), item_properties(spark, root))
 
 
-def item_feature_table(spark: SparkSession, root: str) -> DataFrame:
+def item_features(spark: SparkSession, root: str) -> DataFrame:
     return build_item_features(events_clean(spark, root), item_properties(spark, root), category_tree(spark, root))
 
 
+def user_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The visitor features, written as a new snapshot and read back from it."""
+    return materialize(visitor_features(spark, root), "user_features")
+
+
+def item_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The item features, written as a new snapshot and read back from it."""
+    return materialize(item_features(spark, root), "item_features")
+
+
 # ---------------------------------------------------------------- exports and the daily job
 RAW_SAMPLE_ROWS = 1000
 

@@ -203,8 +203,8 @@ def monitoring_run(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- freshness
 SNAPSHOTS = {
-    "user_features": features.user_feature_table,
-    "item_features": features.item_feature_table,
+    "user_features": features.visitor_features,
+    "item_features": features.item_features,
     "interaction_matrix": features.interaction_matrix,
 }
 
