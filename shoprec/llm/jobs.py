@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoprec.llm import (
     fingerprints,
+    histogram_search,
     line_dedup,
     mixing,
     near_duplicates,
@@ -17,6 +18,8 @@ from shoprec.llm import (
     permutation_index,
     quality,
     toxicity,
+    vectors,
+    whitening,
 )
 from shoprec.llm import token_counts as counting
 from shoprec.session import materialize, run_folder
@@ -107,3 +110,31 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the bytes of 400-byte strings that occur more than once."""
     return passages.remove_repeated_passages(_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, fitted to the distinct ones.
+
+    Embeddings are coded in steps of 1/64 around 1,000,000, so that no code is negative.
+    """
+    codes = vectors.fixed_point(_table(spark, root, "embeddings"), steps=64, origin=1_000_000)
+    fitted = whitening.fit_whitening(codes)
+    schema = (
+        "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    )
+    if fitted is None:
+        return spark.createDataFrame([], schema)
+    shares = F.array(*[F.lit(float(v / fitted.total_variance)) for v in fitted.variances])
+    rows = whitening.whiten(codes, fitted).select(
+        "vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened")
+    )
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+        shares[F.col("place")].alias("explained"), F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
+def largest_products(spark: SparkSession, root: str) -> DataFrame:
+    """The five embeddings with the largest inner product with every fiftieth one, exactly, in steps of 1/256."""
+    codes = vectors.fixed_point(_table(spark, root, "embeddings"), steps=256)
+    return histogram_search.largest_products(codes, codes.where("vec_id % 50 = 0"), k=5)
