@@ -183,22 +183,21 @@ def regressor_holdout(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([(n_train, n_test, r2)], "n_train bigint, n_test bigint, r2 double")
 
 
+def last_fold(rows: DataFrame) -> DataFrame:
+    """The ranker's rows that take part in the last time fold; ``in_validation`` tells the role."""
+    folds = candidates.time_series_folds(rows.select("visitorid", "itemid", "candidate_ts"))
+    last = folds.where(F.col("fold") == candidates.FOLDS)
+    roles = last.select("visitorid", "itemid", (F.col("role") == "validation").alias("in_validation"))
+    return rows.join(roles, ["visitorid", "itemid"])
+
+
 def tune_ranker(spark: SparkSession, root: str, out: str, grid=None) -> DataFrame:
     """Grid search on the last time fold; the best ranker is saved under ``out`` with its parameters."""
     rows = materialize(ranking_rows(spark, root), "ranking_rows")
-    folds = materialize(candidates.time_series_folds(rows.select("visitorid", "itemid", "candidate_ts")), "folds")
-    last = folds.where(F.col("fold") == candidates.FOLDS)
     features = ranking.feature_columns(rows)
-    train = rows.join(last.where(F.col("role") == "train").select("visitorid", "itemid"), ["visitorid", "itemid"])
-    validation = rows.join(last.where(F.col("role") == "validation").select("visitorid", "itemid"), ["visitorid", "itemid"])
-    results, best = ranking.tune(
-        train, validation, features, grid or ranking.GRID, parallelism=spark.sparkContext.defaultParallelism
-    )
+    results, best = ranking.tune(materialize(last_fold(rows), "last_fold"), features, "in_validation", grid or ranking.GRID)
     if best is not None:
         best[2].save(f"{out}/best_ranker")
-        spark.createDataFrame([(json.dumps(best[0]),)], "best string").coalesce(1).write.mode("overwrite").text(
-            f"{out}/best_params"
-        )
     best_point = best[0] if best else None
     table = [
         (
@@ -247,11 +246,7 @@ def training_run(spark: SparkSession, root: str, out: str, grid=None) -> DataFra
         "ranking_rows",
     )
     features = ranking.feature_columns(rows)
-    folds = candidates.time_series_folds(rows.select("visitorid", "itemid", "candidate_ts"))
-    last = materialize(folds.where(F.col("fold") == candidates.FOLDS), "last_fold")
-    train = rows.join(last.where(F.col("role") == "train").select("visitorid", "itemid"), ["visitorid", "itemid"])
-    valid = rows.join(last.where(F.col("role") == "validation").select("visitorid", "itemid"), ["visitorid", "itemid"])
-    _, best = ranking.tune(train, valid, features, grid or ranking.GRID, parallelism=spark.sparkContext.defaultParallelism)
+    _, best = ranking.tune(materialize(last_fold(rows), "last_fold"), features, "in_validation", grid or ranking.GRID)
     point = best[0] if best else ranking.grid_points()[0]
     ranker = ranking.ranker_for(point, features, rounds=lambdarank.ROUNDS).fit(rows)
     ranker.save(f"{out}/ranker")
@@ -272,36 +267,33 @@ def model_training_run(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- a hold-out check of the ranker
 HOLDOUT_DAYS = 28
-HOLDOUT_ROUNDS = 50
-HOLDOUT_PATIENCE = 10
-VALIDATION_SHARE_BUCKETS = 5
+#: Visitors are dealt into so many parts; one part decides when to stop, another is only reported.
+HOLDOUT_PARTS = 5
 
 
 def ranker_holdout_ndcg(spark: SparkSession, root: str, days: int = HOLDOUT_DAYS) -> DataFrame:
-    """The group-wise ranker judged on labels it could not see.
-
-    Features come from events before a cut-off (the latest event minus
-    ``days``), labels from the interaction strength of each candidate pair
-    after it. Visitors are split whole into training and validation by a hash
-    of their id (one bucket in five validates). Every candidate row is used in
-    one of the two splits. Returns, per split, the visitors with a positive
-    label and the mean NDCG of the ranker's ordering beside that of the ALS
-    ordering on the same rows.
+    """The group-wise ranker judged on labels, visitors and a time that its training never saw.
+
+    Factors and features come from events before a cut-off (the latest event minus ``days``),
+    labels from the interaction strength of each candidate pair after it. Visitors are dealt whole
+    to three parts by a hash of their id: ``train`` fits the trees, ``stopping`` decides on their
+    number, and ``test`` takes part in neither. Returns, per part, the visitors with a positive
+    label and the mean NDCG of the ranker's order beside that of the factors' order.
     """
     events = events_clean(spark, root)
     latest = activity.latest_event_micros(events)
-    cut = latest - days * 86_400_000_000
-    before = events.where(F.unix_micros("event_ts") < F.lit(cut).cast("bigint"))
-    after = events.where(F.unix_micros("event_ts") >= F.lit(cut).cast("bigint"))
+    cut = F.lit(latest - days * 86_400_000_000).cast("bigint")
+    before = events.where(F.unix_micros("event_ts") < cut)
+    after = events.where(F.unix_micros("event_ts") >= cut)
     props = item_properties(spark, root)
     pairs = materialize(activity.pair_summary(before), "pair_summary")
-    top = materialize(snapshot_candidates(spark, root), "candidates")
+    factors = retrieval.fit_als(*retrieval.index_interactions(materialize(activity.interaction_matrix(before), "matrix_before")))
+    top = materialize(retrieval.top_candidates(factors.user_factors(), factors.item_factors(), 100), "candidates")
     labels = activity.interaction_matrix(after, latest).select(
         "visitorid", "itemid", F.col("interaction_value").alias("label")
     )
-    split = F.pmod(F.xxhash64("visitorid"), F.lit(VALIDATION_SHARE_BUCKETS)) == 0
     cands = top.join(labels, ["visitorid", "itemid"], "left").select(
-        "visitorid", "itemid", "als_score", F.coalesce("label", F.lit(0.0)).alias("label"), split.alias("is_validation")
+        "visitorid", "itemid", "als_score", F.coalesce("label", F.lit(0.0)).alias("label")
     )
     rows = materialize(
         ranking.candidate_features(
@@ -311,19 +303,19 @@ def ranker_holdout_ndcg(spark: SparkSession, root: str, days: int = HOLDOUT_DAYS
         ),
         "holdout_rows",
     )
-    ranker = lambdarank.LambdaRanker(
-        ranking.feature_columns(rows), rounds=HOLDOUT_ROUNDS, patience=HOLDOUT_PATIENCE
-    ).fit(rows)
-    scored = ranker.predict(rows).select("visitorid", "itemid", "label", "score", "als_score", "is_validation")
-    out = []
-    for name, flag in (("train", False), ("validation", True)):
-        part = scored.where(F.col("is_validation") == flag)
-        ranked = evaluation.list_ndcg_ap(_ranked(part, "score"), ["visitorid"], "rank", "label")
-        als = evaluation.list_ndcg_ap(_ranked(part, "als_score"), ["visitorid"], "rank", "label")
-        r = ranked.agg(F.count("ndcg").alias("users"), F.avg("ndcg").alias("ndcg")).first()
-        a = als.agg(F.avg("ndcg").alias("ndcg")).first()
-        out.append((name, int(r["users"]), r["ndcg"], a["ndcg"], ranker.rounds_used()))
-    return spark.createDataFrame(out, "split string, users bigint, ranker_ndcg double, als_ndcg double, rounds int")
+    features = ranking.feature_columns(rows)
+    part = F.pmod(F.xxhash64("visitorid"), F.lit(HOLDOUT_PARTS))
+    rows = rows.withColumn("part", F.when(part == 0, "test").when(part == 1, "stopping").otherwise("train"))
+    fitting = rows.where(F.col("part") != "test").withColumn("is_validation", F.col("part") == "stopping")
+    ranker = lambdarank.LambdaRanker(features).fit(fitting)
+    scored = materialize(ranker.predict(rows).select("visitorid", "itemid", "label", "score", "als_score", "part"), "holdout_scores")
+    keys = ["part", "visitorid"]
+    ranked = evaluation.list_ndcg_ap(_ranked(scored, "score"), keys, "rank", "label").withColumnRenamed("ndcg", "ranker")
+    als = evaluation.list_ndcg_ap(_ranked(scored, "als_score"), keys, "rank", "label").withColumnRenamed("ndcg", "als")
+    return ranked.select(*keys, "ranker").join(als.select(*keys, "als"), keys).groupBy(F.col("part").alias("split")).agg(
+        F.count("ranker").alias("users"), F.avg("ranker").alias("ranker_ndcg"), F.avg("als").alias("als_ndcg"),
+        F.lit(ranker.rounds_used()).alias("rounds"),
+    )
 
 
 def _ranked(rows: DataFrame, score: str) -> DataFrame:
