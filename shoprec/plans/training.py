@@ -12,7 +12,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoprec.operators import activity, candidates, conformal, evaluation, fold_in, lambdarank, ranking, retrieval
+from shoprec.operators import (
+    activity, candidates, conformal, evaluation, fold_in, lambdarank, ranking, retrieval, served_training,
+)
 from shoprec.plans.features import (
     build_item_features,
     build_user_features,
@@ -22,7 +24,7 @@ from shoprec.plans.features import (
 )
 from shoprec.session import materialize, run_folder, use_utc
 from shoprec.sources import sinks
-from shoprec.sources.tables import read_table
+from shoprec.sources.tables import read_item_properties, read_table
 
 
 def _factors(spark: SparkSession, root: str):
@@ -265,6 +267,48 @@ def model_training_run(spark: SparkSession, root: str) -> DataFrame:
     return training_run(spark, root, run_folder(spark, "model_training"))
 
 
+# ---------------------------------------------------------------- learning from served lists
+SERVED_FEATURES = ["rank", "total_events", "total_purchases", "popularity_score", "price", "categoryid"]
+#: One of so many training lists decides when to stop.
+STOPPING_SHARE = 5
+
+
+def served_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Every served item with the features known when it was served and what the visitor did with it."""
+    events = events_clean(spark, root)
+    served = read_table(spark, root, "served_recs")
+    return served_training.served_training_set(served, events, read_item_properties(spark, root))
+
+
+def split_served_lists(rows: DataFrame) -> DataFrame:
+    """Adds ``part``: later lists are ``test``; of the others, one in ``STOPPING_SHARE`` is ``stopping``, the rest ``train``."""
+    stopping = F.pmod(F.xxhash64("request_id"), F.lit(STOPPING_SHARE)) == 0
+    return rows.withColumn("part", F.when(F.col("is_validation"), "test").when(stopping, "stopping").otherwise("train"))
+
+
+def feedback_ranker_run(spark: SparkSession, root: str) -> DataFrame:
+    """Fits the ranker on what visitors did with served lists and compares its order with the served one on later lists."""
+    use_utc(spark)
+    rows = served_training_set(spark, root).withColumnRenamed("actual_score", "label")
+    numbers = [F.coalesce(F.col(c).cast("double"), F.lit(ranking.MISSING)).alias(c) for c in SERVED_FEATURES[1:]]
+    lists = materialize(split_served_lists(rows.select("request_id", "rank", "label", "is_validation", *numbers)), "served_lists")
+    fitting = lists.where(F.col("part") != "test").withColumn("is_validation", F.col("part") == "stopping")
+    ranker = lambdarank.LambdaRanker(SERVED_FEATURES).fit(fitting, group="request_id", tie="rank")
+    ranker = lambdarank.LambdaRanker.load(spark, ranker.save(f"{run_folder(spark, 'feedback_ranker')}/ranker"))
+    later = Window.partitionBy("request_id")
+    test = ranker.predict(lists.where(F.col("part") == "test")).select(
+        "request_id", "label", F.row_number().over(later.orderBy("rank")).alias("served"),
+        F.row_number().over(later.orderBy(F.desc("score"), "rank")).alias("ranked"),
+    )
+    served = evaluation.list_ndcg_ap(test, ["request_id"], "served", "label").select("request_id", F.col("ndcg").alias("served"))
+    ranked = evaluation.list_ndcg_ap(test, ["request_id"], "ranked", "label").select("request_id", F.col("ndcg").alias("ranked"))
+    training_lists = lists.where(F.col("part") != "test").agg(F.count_distinct("request_id")).first()[0]
+    return served.join(ranked, "request_id").agg(
+        F.lit(training_lists).cast("long").alias("training_lists"),
+        F.count("served").alias("validation_lists"), F.avg("served").alias("served_ndcg"), F.avg("ranked").alias("ranker_ndcg")
+    )
+
+
 # ---------------------------------------------------------------- a hold-out check of the ranker
 HOLDOUT_DAYS = 28
 #: Visitors are dealt into so many parts; one part decides when to stop, another is only reported.
