@@ -1,182 +1,152 @@
-"""Exact top-k scoring of query vectors against target vectors, block by block.
-
-Every query (a user, or an item looking for neighbours) is scored against every
-target, as the definition requires, but no pair is ever a row. Queries and
-targets are grouped into blocks of about ``block_rows`` vectors. Each task
-multiplies one query block with one target block in NumPy and keeps, per
-query, only its best k targets of that block. A final per-query ranking merges
-the at most ``k`` survivors of every target block.
-
-When the targets' total size, computed from the row count and vector
-length, is under ``broadcast_bytes``, they form a single broadcast block and
-each task ranks its queries against all targets directly (no merge shuffle).
-Otherwise targets are hash-blocked, block pairs are formed by a shuffle join
-on the target block id, and a per-query window merges the block winners.
+"""Exact top-k scoring of query vectors against target vectors, longest targets first.
+
+Targets are sorted by length (Euclidean norm) over the cluster and packed into blocks. A dot
+product can't exceed the product of both lengths, so a query is done as soon as that bound, for
+the longest vector of the next block, falls below its k-th best score: no later block can hold a
+better target. No pair is ever a row, and queries are scored where they lie.
+
+Blocks go to the executors in waves of bounded size. A query that isn't done after a wave meets
+the next one with the best targets it has so far.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from shoprec.session import materialize, run_folder
 
 DEFAULT_BLOCK_ROWS = 1024
+#: Bytes of target vectors that a wave sends to all executors.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
-_OUT = T.StructType(
-    [
-        T.StructField("qid", T.LongType()),
-        T.StructField("tid", T.LongType()),
-        T.StructField("score", T.DoubleType()),
-        T.StructField("k", T.IntegerType()),
-        T.StructField("rank", T.IntegerType()),
-    ]
-)
-
-
-def _blocks(df: DataFrame, n_blocks: int, name: str) -> Column:
-    return F.pmod(F.xxhash64(F.col("id")), F.lit(n_blocks)).alias(name)
-
-
-def _best(scores: np.ndarray, ids: np.ndarray, k: int, self_pos: int | None) -> np.ndarray:
-    """Indices of the k best scores, ties by smaller id; ``self_pos`` (if given) always first."""
-    n = scores.shape[0]
-    if k <= 0 or n == 0:
-        return np.empty(0, dtype=np.int64)
-    key = scores.copy()
-    if self_pos is not None:
-        key[self_pos] = np.inf
-    if k < n:
-        part = np.argpartition(-key, k - 1)[:k]
-        threshold = key[part].min()
-        cand = np.nonzero(key >= threshold)[0]
-    else:
-        cand = np.arange(n)
-    order = np.lexsort((ids[cand], -key[cand]))[:k]
-    return cand[order]
-
-
-def _best_in_one_chunk(s, q_ids, t_ids, ks, qn, tn, cosine):
-    """Vectorised best-k of every query row of one score matrix, exact with ties.
-
-    All rows are partitioned at once; a row whose cut falls inside a run of
-    equal scores is redone exactly with :func:`_best`.
-    """
-    if cosine:
-        s = s / np.outer(qn, tn)
-    n = s.shape[1]
-    key = s.copy()
-    if cosine:
-        pos = {int(v): j for j, v in enumerate(t_ids)}
-        for i, qid in enumerate(q_ids):
-            j = pos.get(int(qid))
-            if j is not None:
-                s[i, j] = 1.0
-                key[i, j] = np.inf
-    kmax = int(min(max(int(ks.max()), 0), n))
-    if kmax == 0:
-        return [np.empty(0, dtype=np.int64)] * len(q_ids), [np.empty(0)] * len(q_ids)
-    take = min(kmax + 1, n)
-    part = np.argpartition(-key, take - 1, axis=1)[:, :take] if take < n else np.tile(np.arange(n), (len(q_ids), 1))
-    kv = np.take_along_axis(key, part, 1)
-    order = np.lexsort((t_ids[part], -kv), axis=1)
-    part = np.take_along_axis(part, order, 1)
-    kv = np.take_along_axis(kv, order, 1)
-    out_idx, out_val = [], []
-    for i in range(len(q_ids)):
-        k = int(min(max(int(ks[i]), 0), n))
-        idx = part[i, :k]
-        if take < n and k > 0 and kv[i, k - 1] == kv[i, take - 1]:
-            self_pos = int(np.nonzero(key[i] == np.inf)[0][0]) if cosine and np.isinf(key[i]).any() else None
-            idx = _best(s[i], t_ids, k, self_pos)
-        out_idx.append(idx)
-        out_val.append(s[i, idx])
-    return out_idx, out_val
-
-
-CHUNK_COLUMNS = 8192
-
-
-def _score_pairs(cosine: bool):
-    """Scores one (query block, target block) pair per input row and keeps each query's best k.
-
-    Targets are processed in chunks of ``CHUNK_COLUMNS`` so the score matrix of
-    a task stays small whatever the block size; a running best-k is kept per query.
-    """
-
-    def run(batches):
-        for pdf in batches:
-            qid_out, tid_out, score_out, k_out, rank_out = [], [], [], [], []
-            for q_ids, q_vecs, q_k, t_ids, t_vecs in zip(
-                pdf["q_ids"], pdf["q_vecs"], pdf["q_k"], pdf["t_ids"], pdf["t_vecs"]
-            ):
-                q_ids = np.asarray(q_ids, dtype=np.int64)
-                t_ids = np.asarray(t_ids, dtype=np.int64)
-                q = np.stack([np.asarray(v, dtype=np.float64) for v in q_vecs])
-                t = np.stack([np.asarray(v, dtype=np.float64) for v in t_vecs])
-                qn = np.sqrt((q * q).sum(axis=1)) if cosine else None
-                tn = np.sqrt((t * t).sum(axis=1)) if cosine else None
-                ks = np.asarray(q_k, dtype=np.int64)
-                if len(t_ids) <= CHUNK_COLUMNS:
-                    best_idx, best_val = _best_in_one_chunk(q @ t.T, q_ids, t_ids, ks, qn, tn, cosine)
-                    for i in range(len(q_ids)):
-                        m = best_idx[i].shape[0]
-                        qid_out.append(np.full(m, q_ids[i], dtype=np.int64))
-                        tid_out.append(t_ids[best_idx[i]])
-                        score_out.append(best_val[i])
-                        k_out.append(np.full(m, int(ks[i]), dtype=np.int32))
-                        rank_out.append(np.arange(1, m + 1, dtype=np.int32))
-                    continue
-                best_idx = [np.empty(0, dtype=np.int64) for _ in range(len(q_ids))]
-                best_val = [np.empty(0, dtype=np.float64) for _ in range(len(q_ids))]
-                for start in range(0, len(t_ids), CHUNK_COLUMNS):
-                    stop = min(start + CHUNK_COLUMNS, len(t_ids))
-                    s = q @ t[start:stop].T
-                    if cosine:
-                        s = s / np.outer(qn, tn[start:stop])
-                    chunk_ids = t_ids[start:stop]
-                    for i in range(len(q_ids)):
-                        row = s[i]
-                        self_pos = None
-                        if cosine:
-                            hit = np.nonzero(chunk_ids == q_ids[i])[0]
-                            if hit.size:
-                                self_pos = int(hit[0])
-                                row = row.copy()
-                                row[self_pos] = 1.0
-                        sel = _best(row, chunk_ids, int(ks[i]), self_pos)
-                        idx = np.concatenate([best_idx[i], sel + start])
-                        val = np.concatenate([best_val[i], row[sel]])
-                        key = val.copy()
-                        if cosine:
-                            key[t_ids[idx] == q_ids[i]] = np.inf
-                        keep = np.lexsort((t_ids[idx], -key))[: int(ks[i])]
-                        best_idx[i], best_val[i] = idx[keep], val[keep]
-                for i in range(len(q_ids)):
-                    m = best_idx[i].shape[0]
-                    qid_out.append(np.full(m, q_ids[i], dtype=np.int64))
-                    tid_out.append(t_ids[best_idx[i]])
-                    score_out.append(best_val[i])
-                    k_out.append(np.full(m, int(ks[i]), dtype=np.int32))
-                    rank_out.append(np.arange(1, m + 1, dtype=np.int32))
-            if qid_out:
-                yield pd.DataFrame(
-                    {
-                        "qid": np.concatenate(qid_out),
-                        "tid": np.concatenate(tid_out),
-                        "score": np.concatenate(score_out),
-                        "k": np.concatenate(k_out),
-                        "rank": np.concatenate(rank_out),
-                    }
+QUERIES_AT_ONCE = 1024
+#: Bounds are widened by this share, more than rounding can take from a product.
+SLACK = 1e-9
+
+_STATE = "id long, vec array<double>, k int, tids array<long>, scores array<double>, done boolean"
+_NAMES = ["id", "vec", "k", "tids", "scores", "done"]
+
+
+def pack_blocks(targets: DataFrame, block_rows: int) -> DataFrame:
+    """Stored blocks of ``targets(id, vec)``, longest vectors first: number, longest, ids and vectors as bytes."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            vectors = batch.column(1).flatten().to_numpy().reshape(len(ids), -1) if len(ids) else np.empty((0, 0))
+            lengths = batch.column(2).to_numpy()
+            for i in range(0, len(ids), block_rows):
+                part = slice(i, i + block_rows)
+                packed = [pa.array([x[part].tobytes()], pa.binary()) for x in (ids, vectors)]
+                yield pa.record_batch([pa.array([lengths[part].max()]), *packed], ["longest", "ids", "vectors"])
+
+    vec = F.col("vec").cast("array<double>")
+    length = F.sqrt(F.aggregate(vec, F.lit(0.0), lambda total, x: total + x * x))
+    rows = targets.select(F.col("id").cast("long").alias("id"), vec.alias("vec"), length.alias("length"))
+    ordered = rows.repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length"))
+    blocks = ordered.mapInArrow(pack, "longest double, ids binary, vectors binary")
+    return materialize(blocks.select(F.monotonically_increasing_id().alias("number"), "*"), "target_blocks")
+
+
+class BestTargets:
+    """The best targets so far of a group of queries, ties to smaller ids; ``scored`` counts blocks times queries."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: np.ndarray, held: list[tuple], cosine: bool):
+        self.ids, self.vectors, self.k, self.cosine = ids, vectors, k, cosine
+        self.lengths = np.sqrt((vectors * vectors).sum(axis=1))
+        self.query = np.repeat(np.arange(len(ids)), [len(t) for t, _ in held])
+        self.target = np.concatenate([np.asarray(t, dtype=np.int64) for t, _ in held] or [np.empty(0, dtype=np.int64)])
+        self.score = np.concatenate([np.asarray(s, dtype=float) for _, s in held] or [np.empty(0)])
+        if cosine:
+            self.score[self.target == ids[self.query]] = np.inf
+        self.scored = 0
+
+    def least(self) -> np.ndarray:
+        """Each query's k-th best score; minus infinity while it has fewer."""
+        full = np.bincount(self.query, minlength=len(self.ids)) >= self.k
+        least = np.full(len(self.ids), np.inf)
+        np.minimum.at(least, self.query, self.score)
+        return np.where(self.k <= 0, np.inf, np.where(full, least, -np.inf))
+
+    def open(self, longest: float) -> np.ndarray:
+        """Which queries a block whose longest vector has this length could still serve."""
+        if self.cosine:
+            return self.k > 0
+        reach = self.lengths * longest
+        return reach + SLACK * reach >= self.least()
+
+    def add(self, longest: float, ids: np.ndarray, vectors: np.ndarray) -> bool:
+        """Scores the block against the queries it could serve; False if there is none."""
+        active = np.flatnonzero(self.open(longest))
+        if not len(active):
+            return False
+        self.scored += len(active)
+        scores = self.vectors[active] @ vectors.T
+        if self.cosine:
+            scores /= np.outer(self.lengths[active], np.sqrt((vectors * vectors).sum(axis=1)))
+            scores[self.ids[active][:, None] == ids] = np.inf
+        floor, most = self.least()[active], int(self.k[active].max())
+        if most < len(ids):
+            floor = np.maximum(floor, np.partition(scores, len(ids) - most, axis=1)[:, len(ids) - most])
+        hit, place = np.nonzero(scores >= floor[:, None])
+        query = np.concatenate([self.query, active[hit]])
+        target, score = np.concatenate([self.target, ids[place]]), np.concatenate([self.score, scores[hit, place]])
+        order = np.lexsort((target, -score, query))
+        query = query[order]
+        kept = np.arange(len(query)) - np.searchsorted(query, query) < self.k[query]
+        self.query, self.target, self.score = query[kept], target[order][kept], score[order][kept]
+        return True
+
+    def found(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Target ids and scores of each query, best first."""
+        score = np.where(np.isposinf(self.score), 1.0, self.score) if self.cosine else self.score
+        cuts = np.searchsorted(self.query, np.arange(len(self.ids) + 1))
+        return ((self.target[a:b], score[a:b]) for a, b in zip(cuts, cuts[1:]))
+
+
+def _meet(blocks, following: float | None, cosine: bool):
+    """Lets queries meet a wave of blocks; ``following`` is the length of the longest vector after it, None after the last."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Queries that want many targets go together, so that they don't slow the others.
+            batch = batch.take(pa.array(np.argsort(batch.column(2).to_numpy(), kind="stable")))
+            for start in range(0, batch.num_rows, QUERIES_AT_ONCE):
+                part = batch.slice(start, QUERIES_AT_ONCE)
+                vectors = part.column(1).flatten().to_numpy().reshape(part.num_rows, -1)
+                held = list(zip(part.column(3).to_pylist(), part.column(4).to_pylist()))
+                best = BestTargets(part.column(0).to_numpy(), vectors, part.column(2).to_numpy(), held, cosine)
+                for longest, ids, packed in blocks.value:
+                    ids = np.frombuffer(ids, dtype=np.int64)
+                    if not best.add(longest, ids, np.frombuffer(packed).reshape(len(ids), -1)):
+                        break
+                done = np.ones(part.num_rows, dtype=bool) if following is None else ~best.open(following)
+                tids, scores = zip(*best.found())
+                yield pa.record_batch(
+                    [*part.columns[:3], pa.array(tids, pa.list_(pa.int64())), pa.array(scores, pa.list_(pa.float64())), pa.array(done)],
+                    _NAMES,
                 )
 
     return run
 
 
+def _waves(blocks: DataFrame, most_bytes: int) -> list[tuple[int, int, float]]:
+    """First and last block of each wave and the length of its longest vector."""
+    waves, held = [], 0
+    sizes = blocks.select("number", "longest", F.octet_length("vectors").alias("size")).orderBy("number")
+    for number, longest, size in sizes.collect():  # three numbers for each block
+        if not waves or held + size > most_bytes:
+            waves.append((number, number, longest))
+            held = 0
+        waves[-1] = (waves[-1][0], number, waves[-1][2])
+        held += size
+    return waves
+
+
 def block_top_k(
     queries: DataFrame,
     targets: DataFrame,
@@ -190,43 +160,36 @@ def block_top_k(
 
     ``k`` is a literal or a per-query column (evaluated on ``queries``). With
     ``cosine`` the score is the cosine similarity and a query that is also a
-    target ranks itself first with similarity 1. Ranks run from 1, ties go to
-    the smaller target id.
+    target ranks itself first with similarity 1; lengths then bound nothing, and every
+    block is scored. Ranks run from 1, ties go to the smaller target id.
     """
+    spark = queries.sparkSession
     k_col = F.lit(k) if isinstance(k, int) else k
-    q = queries.select(F.col("id").cast("long").alias("id"), F.col("vec"), k_col.cast("int").alias("k"))
-    t = targets.select(F.col("id").cast("long").alias("id"), F.col("vec"))
-    n_targets = t.count()
-    n_queries = q.count()
-    if n_targets == 0 or n_queries == 0:
-        return queries.sparkSession.createDataFrame(
-            [], "qid bigint, rank int, tid bigint, score double"
-        )
-    dim = len(t.select("vec").first()["vec"])
-    single = n_targets * dim * 8 <= broadcast_bytes
-    nt = 1 if single else max(1, math.ceil(n_targets / block_rows))
-    nq = max(1, math.ceil(n_queries / block_rows))
-    t_blocks = t.select(_blocks(t, nt, "tblock"), "id", "vec").groupBy("tblock").agg(
-        F.collect_list("id").alias("t_ids"), F.collect_list("vec").alias("t_vecs")
-    )
-    q_blocks = q.select(_blocks(q, nq, "qblock"), "id", "vec", "k").groupBy("qblock").agg(
-        F.collect_list("id").alias("q_ids"), F.collect_list("vec").alias("q_vecs"), F.collect_list("k").alias("q_k")
+    state = queries.select(
+        F.col("id").cast("long").alias("id"), F.col("vec").cast("array<double>").alias("vec"), k_col.cast("int").alias("k"),
+        F.array().cast("array<long>").alias("tids"), F.array().cast("array<double>").alias("scores"),
     )
-    if single:
-        # The whole target set is one block of checked size: broadcast it and rank inside the task.
-        keyed = q_blocks.withColumn("tblock", F.pmod(F.col("qblock"), F.lit(nt)).cast("long"))
-        pairs = keyed.join(F.broadcast(t_blocks), "tblock")
-        scored = pairs.select("q_ids", "q_vecs", "q_k", "t_ids", "t_vecs").mapInPandas(_score_pairs(cosine), _OUT)
-        return scored.select("qid", "rank", "tid", "score")
-    fanned = q_blocks.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(nt - 1).cast("long"))).alias("tblock"))
-    pairs = fanned.join(t_blocks, "tblock").select("q_ids", "q_vecs", "q_k", "t_ids", "t_vecs")
-    partial = pairs.mapInPandas(_score_pairs(cosine), _OUT).drop("rank")
-    order = [F.col("score").desc(), F.col("tid").asc()]
-    if cosine:
-        order = [(F.col("qid") == F.col("tid")).desc(), *order]
-    w = Window.partitionBy("qid").orderBy(*order)
-    ranked = partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("k"))
-    return ranked.select("qid", F.col("rank").cast("int"), "tid", "score")
+    blocks = pack_blocks(targets, block_rows)
+    waves = _waves(blocks, broadcast_bytes)
+    if not waves:
+        return spark.createDataFrame([], "qid bigint, rank int, tid bigint, score double")
+    path = run_folder(spark, "top_k") if len(waves) > 1 else None
+    for i, (first, last, _) in enumerate(waves):
+        wave = blocks.where(F.col("number").between(first, last)).orderBy("number").select("longest", "ids", "vectors")
+        held = spark.sparkContext.broadcast([tuple(r) for r in wave.collect()])
+        following = waves[i + 1][2] if i + 1 < len(waves) else None
+        found = state.mapInArrow(_meet(held, following, cosine), _STATE)
+        if path is None:
+            break
+        found = materialize(found, "top_k_wave")
+        found.where("done").select("id", "tids", "scores").write.mode("append").parquet(path)
+        state = found.where("not done").drop("done")
+        if state.isEmpty():
+            break
+    if path is not None:
+        found = spark.read.schema("id long, tids array<long>, scores array<double>").parquet(path)
+    ranked = found.select(F.col("id").alias("qid"), F.posexplode(F.arrays_zip("tids", "scores")).alias("place", "best"))
+    return ranked.select("qid", (F.col("place") + 1).alias("rank"), F.col("best.tids").alias("tid"), F.col("best.scores").alias("score"))
 
 
 def dot(a: Column, b: Column) -> Column:
