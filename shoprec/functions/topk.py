@@ -169,6 +169,8 @@ def block_top_k(
         F.col("id").cast("long").alias("id"), F.col("vec").cast("array<double>").alias("vec"), k_col.cast("int").alias("k"),
         F.array().cast("array<long>").alias("tids"), F.array().cast("array<double>").alias("scores"),
     )
+    # Scoring is heavy for the size of its input: a small file of queries still needs many tasks.
+    state = state.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "id")
     blocks = pack_blocks(targets, block_rows)
     waves = _waves(blocks, broadcast_bytes)
     if not waves:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoprec.functions import ordering
+from shoprec.functions.order_stats import order_statistics
 
 
 def label_candidates(candidates: DataFrame, matrix: DataFrame) -> DataFrame:
@@ -29,35 +31,37 @@ def candidate_timestamps(candidates: DataFrame, matrix: DataFrame) -> DataFrame:
     )
 
 
-def exact_order_values(values: DataFrame, column: str, positions: list[int]) -> dict[int, object]:
-    """Values at the given 0-based positions of ``column`` in ascending order (a few rows only)."""
-    tagged = ordering.sort_into_slices(values.select(column), [], [column], break_ties=True)
-    placed = ordering.position_within(tagged, [], "_pos")
-    rows = placed.where(F.col("_pos").isin(sorted(set(positions)))).select("_pos", column).collect()
-    return {r["_pos"]: r[column] for r in rows}
+def labelled_candidates(candidates: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Candidates with their label and time, as ``label_candidates`` and ``candidate_timestamps`` define them, in one join."""
+    earliest = matrix.agg(F.min(F.unix_micros("last_timestamp")).alias("m")).first()["m"]
+    pairs = matrix.select("visitorid", "itemid", "interaction_value", "last_timestamp")
+    return candidates.join(pairs, ["visitorid", "itemid"], "left").select(
+        "visitorid",
+        "itemid",
+        "als_score",
+        F.coalesce("interaction_value", F.lit(0.0)).alias("actual_score"),
+        F.coalesce("last_timestamp", F.timestamp_micros(F.lit(earliest).cast("bigint"))).alias("candidate_ts"),
+    )
 
 
 def quantile_cut_micros(times: DataFrame, column: str, fraction: Fraction) -> int | None:
     """Linear-interpolation quantile of a timestamp column in epoch micros, fraction of a micro dropped."""
-    micros = times.select(F.unix_micros(column).alias("_us"))
-    n = micros.count()
-    if n == 0:
+    def around(n: int) -> list[int]:
+        at = fraction * (n - 1)
+        return [math.floor(at), math.ceil(at)]
+
+    found = order_statistics(times.select(F.unix_micros(column).alias("micros")), "micros", around)
+    if not found:
         return None
-    pos = fraction * (n - 1)
-    lo = pos.numerator // pos.denominator
-    hi = lo if pos.denominator == 1 else lo + 1
-    vals = exact_order_values(micros, "_us", [lo, hi])
-    frac = pos - lo
-    delta = Fraction(vals[hi] - vals[lo]) * frac
-    return vals[lo] + (delta.numerator // delta.denominator)
+    n, values = found[None]
+    low, high = (values[p] for p in around(n))
+    return low + math.floor((high - low) * (fraction * (n - 1) % 1))
 
 
-def time_split(labels: DataFrame, times: DataFrame, quantile: Fraction = Fraction(4, 5)) -> DataFrame:
+def time_split(labelled: DataFrame, quantile: Fraction = Fraction(4, 5)) -> DataFrame:
     """Training rows are at or before the quantile cut of candidate times, validation after it."""
-    joined = labels.join(times, ["visitorid", "itemid"])
-    cut = quantile_cut_micros(joined, "candidate_ts", quantile)
-    cut_col = F.timestamp_micros(F.lit(cut).cast("bigint"))
-    return joined.select(
+    cut_col = F.timestamp_micros(F.lit(quantile_cut_micros(labelled, "candidate_ts", quantile)).cast("bigint"))
+    return labelled.select(
         "visitorid",
         "itemid",
         "als_score",

@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoprec.functions import ordering
+from shoprec.functions.order_stats import order_statistics
 from shoprec.operators import activity
+from shoprec.session import materialize
 from shoprec.sources import schemas
 
 DRIFT_FEATURES = (
@@ -53,12 +55,15 @@ def period_features(events: DataFrame, split: dt.datetime = DEFAULT_SPLIT) -> Da
 
 def reference_profile(samples: DataFrame) -> DataFrame:
     """Baseline n, mean, sample std and exact interpolated quartiles per feature."""
-    base = samples.where(F.col("period") == "baseline")
+    base = materialize(samples.where(F.col("period") == "baseline").select("feature", "value"), "baseline_samples")
+    around = lambda n: [p for q in (1, 2, 3) for p in (q * (n - 1) // 4, -(-q * (n - 1) // 4))]
+    rows = []
+    for feature, (n, values) in order_statistics(base, "value", around, "feature").items():
+        low, high = ([values[p] for p in around(n)[i::2]] for i in (0, 1))
+        rows.append((feature, n, *(a + (b - a) * (q * (n - 1) % 4 / 4) for q, a, b in zip((1, 2, 3), low, high))))
+    quartiles = samples.sparkSession.createDataFrame(rows, "feature string, n long, q25 double, q50 double, q75 double")
     moments = base.groupBy("feature").agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"))
-    quart = ordering.values_at_fraction(base, ["feature"], "value", [0.25, 0.5, 0.75])
-    return quart.join(moments, "feature").select(
-        "feature", "n", "mean", "std", F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75")
-    )
+    return moments.join(F.broadcast(quartiles), "feature").select("feature", "n", "mean", "std", "q25", "q50", "q75")
 
 
 def reference_profile_approx(samples: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -44,10 +44,10 @@ def _matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_candidates(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled snapshot candidates split in time; candidates and matrix are stored once and reused."""
-    top = materialize(snapshot_candidates(spark, root), "candidates")
+    """Labelled snapshot candidates split in time; they are stored once, since every split reads them again."""
     matrix = materialize(_matrix(spark, root), "interaction_matrix")
-    return candidates.time_split(candidates.label_candidates(top, matrix), candidates.candidate_timestamps(top, matrix))
+    labelled = candidates.labelled_candidates(snapshot_candidates(spark, root), matrix)
+    return candidates.time_split(materialize(labelled, "labelled_candidates"))
 
 
 # ---------------------------------------------------------------- retrieval
@@ -128,9 +128,8 @@ def conformal_calibrate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_intervals(spark: SparkSession, root: str) -> DataFrame:
-    _, _, _, q = als_calibration(spark, root)
-    top = snapshot_candidates(spark, root)
-    scored = conformal.with_intervals(top.select("visitorid", "itemid", F.col("als_score").alias("score")), "score", q)
+    split, _, _, q = als_calibration(spark, root)
+    scored = conformal.with_intervals(split.select("visitorid", "itemid", F.col("als_score").alias("score")), "score", q)
     return scored.select("visitorid", "itemid", "score", "confidence_lower", "confidence_upper")
 
 
@@ -236,7 +235,7 @@ def training_run(spark: SparkSession, root: str, out: str, grid=None) -> DataFra
     factors.save(f"{out}/als")
     restored = retrieval.FactorModel.load(spark, f"{out}/als")
     top = materialize(retrieval.top_candidates(restored.user_factors(), restored.item_factors(), 100), "candidates")
-    split = candidates.time_split(candidates.label_candidates(top, matrix), candidates.candidate_timestamps(top, matrix))
+    split = candidates.time_split(materialize(candidates.labelled_candidates(top, matrix), "labelled_candidates"))
     props = item_properties(spark, root)
     pairs = materialize(activity.pair_summary(events), "pair_summary")
     rows = materialize(

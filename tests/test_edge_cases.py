@@ -153,7 +153,7 @@ def test_time_split_cut(spark):
         [(i, i, base + dt.timedelta(seconds=s)) for i, s in enumerate([1, 2, 3, 10])],
         "visitorid long, itemid long, candidate_ts timestamp",
     )
-    split = candidates.time_split(labels, times).collect()
+    split = candidates.time_split(labels.join(times, ["visitorid", "itemid"])).collect()
     cut = split[0]["cut"].replace(tzinfo=dt.timezone.utc) - base
     assert cut == dt.timedelta(seconds=5.8)
     assert sum(1 for r in split if not r["is_validation"]) == 3
