@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoprec.operators import (
-    activity, candidates, conformal, evaluation, fold_in, lambdarank, ranking, retrieval, served_training,
+    activity, backtest, candidates, conformal, evaluation, fold_in, lambdarank, ranking, retrieval, served_training,
 )
 from shoprec.plans.features import (
     build_item_features,
@@ -266,6 +266,29 @@ def model_training_run(spark: SparkSession, root: str) -> DataFrame:
     return training_run(spark, root, run_folder(spark, "model_training"))
 
 
+# ---------------------------------------------------------------- retrieval judged on later weeks
+BACKTEST_DAYS = 28
+
+
+def retrieval_backtest(spark: SparkSession, root: str, days: int = BACKTEST_DAYS) -> DataFrame:
+    """Hits of lists from factors fitted before a cut-off in the weeks after it, beside those of a popularity list."""
+    events = events_clean(spark, root)
+    latest = activity.latest_event_micros(events)
+    cutoff = F.timestamp_micros(F.lit(latest - days * 86_400_000_000).cast("bigint"))
+    past, future = events.where(F.col("event_ts") < cutoff), events.where(F.col("event_ts") >= cutoff)
+    matrix = materialize(activity.interaction_matrix(past), "past_matrix")
+    factors = retrieval.fit_als(*retrieval.index_interactions(matrix))
+    users, items = factors.user_factors(), factors.item_factors()
+    targets = materialize(backtest.new_targets(past, future, users, items), "targets")
+    tested = targets.select("visitorid").distinct()
+    by_factors = retrieval.recommend_unseen(users.join(tested, "visitorid", "left_semi"), items, past, backtest.LIST_LENGTH)
+    als = backtest.list_quality(targets, by_factors, "als")
+    popular = backtest.list_quality(targets, backtest.popular_unseen(past, tested, items), "popularity")
+    return als.join(F.broadcast(popular), "test_visitors").select(
+        cutoff.alias("cutoff"), "test_visitors", "als_recall", "als_hit_rate", "popularity_recall", "popularity_hit_rate"
+    )
+
+
 # ---------------------------------------------------------------- learning from served lists
 SERVED_FEATURES = ["rank", "total_events", "total_purchases", "popularity_score", "price", "categoryid"]
 #: One of so many training lists decides when to stop.
