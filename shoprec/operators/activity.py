@@ -142,7 +142,7 @@ def pair_summary(events: DataFrame, ref_micros: int | None = None, windows=(1, 7
         F.coalesce(F.sum(decayed), F.lit(0.0)).alias("decayed"),
     ]
     for w in windows:
-        since = ts >= F.lit(ref_micros - w * MICROS_PER_DAY).cast("bigint")
+        since = ts >= F.lit(ref_micros).cast("bigint") - F.lit(w * MICROS_PER_DAY)
         aggs += [F.count_if(since).alias(f"e{w}"), F.count_if(since & _is(3)).alias(f"p{w}")]
     return events.groupBy("visitorid", "itemid").agg(*aggs).withColumn("_ref", F.lit(ref_micros).cast("bigint"))
 

@@ -11,8 +11,8 @@ from shoprec.operators.activity import latest_event_micros
 WINDOW_DAYS = (1, 7, 30)
 
 
-def _since(ref_micros: int, days: int):
-    return F.unix_micros("event_ts") >= F.lit(ref_micros - days * MICROS_PER_DAY).cast("bigint")
+def _since(ref_micros: int | None, days: int):
+    return F.unix_micros("event_ts") >= F.lit(ref_micros).cast("bigint") - F.lit(days * MICROS_PER_DAY)
 
 
 def user_window_features(events: DataFrame, ref_micros: int | None = None, windows=WINDOW_DAYS) -> DataFrame:

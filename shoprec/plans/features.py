@@ -8,13 +8,15 @@ the rest at the scan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoprec.operators import activity, category, cleaning, price, raw_checks, sequences, sessions, tables, temporal
 from shoprec.session import materialize, run_folder, use_utc
-from shoprec.sources import schemas, sinks
+from shoprec.sources import schemas, sinks, snapshots
 from shoprec.sources.tables import read_item_properties, read_raw, read_table
 
 
@@ -193,14 +195,25 @@ def item_features(spark: SparkSession, root: str) -> DataFrame:
     return build_item_features(events_clean(spark, root), item_properties(spark, root), category_tree(spark, root))
 
 
+def events_until(events: DataFrame) -> dt.datetime | None:
+    """Time of the latest event, which snapshots built from the events keep with their record."""
+    micros = activity.latest_event_micros(events)
+    return None if micros is None else dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
+def _publish(spark: SparkSession, root: str, name: str, table: DataFrame) -> DataFrame:
+    store = snapshots.snapshot_store(spark, root)
+    return snapshots.publish(table, store, name, events_until(events_clean(spark, root)))
+
+
 def user_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """The visitor features, written as a new snapshot and read back from it."""
-    return materialize(visitor_features(spark, root), "user_features")
+    """The visitor features, published as the newest snapshot and read back from it."""
+    return _publish(spark, root, "user_features", visitor_features(spark, root))
 
 
 def item_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """The item features, written as a new snapshot and read back from it."""
-    return materialize(item_features(spark, root), "item_features")
+    """The item features, published as the newest snapshot and read back from it."""
+    return _publish(spark, root, "item_features", item_features(spark, root))
 
 
 # ---------------------------------------------------------------- exports and the daily job
@@ -266,5 +279,16 @@ def feature_build(spark: SparkSession, root: str, out: str, fmt: str = "parquet"
     return spark.createDataFrame(rows, schema)
 
 
+#: Tables of the daily build that serving and monitoring look up by name.
+SERVED_TABLES = ("user_features", "item_features", "interaction_matrix")
+
+
 def daily_feature_build(spark: SparkSession, root: str) -> DataFrame:
-    return feature_build(spark, root, run_folder(spark, "daily_features"))
+    """The daily feature job into a folder of its own, whose tables become the newest snapshots once all are written."""
+    store = snapshots.snapshot_store(spark, root)
+    out = snapshots.new_folder(store, "daily_build")
+    manifest = feature_build(spark, root, out)
+    until = events_until(spark.read.parquet(f"{out}/events_clean"))
+    for name in SERVED_TABLES:
+        snapshots.record(spark, store, name, f"{out}/{name}", until)
+    return manifest

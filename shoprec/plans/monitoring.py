@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from shoprec.operators import activity, attribution, evaluation, monitoring
 from shoprec.plans import features
-from shoprec.session import materialize, run_folder, use_utc
-from shoprec.sources import sinks
+from shoprec.session import run_folder, use_utc
+from shoprec.sources import sinks, snapshots
 from shoprec.sources.tables import read_item_properties, read_table
 
 
@@ -202,20 +202,18 @@ def monitoring_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- freshness
-SNAPSHOTS = {
-    "user_features": features.visitor_features,
-    "item_features": features.item_features,
-    "interaction_matrix": features.interaction_matrix,
-}
-
-
 def feature_freshness(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Builds the feature snapshots, notes when each was complete, and reports their age at ``as_of`` (default: now)."""
+    """Age of the newest snapshot of every served table at ``as_of`` (default: now), from the records of their builds.
+
+    ``missed_events`` counts the events that happened after the last one the snapshot knows; all
+    of them, if it was never built.
+    """
     use_utc(spark)
-    built = []
-    for name, build in SNAPSHOTS.items():
-        materialize(build(spark, root), name)
-        built.append((name, dt.datetime.now(dt.timezone.utc)))
     as_of = as_of or dt.datetime.now(dt.timezone.utc)
-    snapshots = spark.createDataFrame(built, "table_name string, built_at timestamp")
-    return monitoring.feature_freshness(snapshots, list(SNAPSHOTS), round(as_of.timestamp() * 1_000_000))
+    built = snapshots.records(spark, snapshots.snapshot_store(spark, root)).withColumnRenamed("name", "table_name")
+    ages = monitoring.feature_freshness(built, list(features.SERVED_TABLES), round(as_of.timestamp() * 1_000_000))
+    until = {r[0]: r[1] for r in built.groupBy("table_name").agg(F.max_by("events_until", "built_at")).collect()}
+    later = [F.lit(True) if until.get(t) is None else F.col("event_ts") > F.lit(until[t]) for t in features.SERVED_TABLES]
+    missed = features.events_clean(spark, root).agg(*[F.count_if(c) for c in later]).first()
+    counts = spark.createDataFrame(list(zip(features.SERVED_TABLES, missed)), "table_name string, missed_events long")
+    return ages.join(F.broadcast(counts), "table_name")

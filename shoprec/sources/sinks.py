@@ -32,6 +32,7 @@ def read_csv_report(spark: SparkSession, path: str, schema) -> DataFrame:
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -8,6 +8,7 @@ and push filters into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shoprec.sources import schemas
 
@@ -24,16 +25,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Reads a headed CSV export with a declared schema (never inferred).
 
-    Columns are matched by the header names, so an export may order them differently.
+    Columns are matched by the header names, so an export may order them differently; its
+    files must share one order. Quoted values may hold line breaks, so a file is read whole
+    by one task: large exports come as many files.
     """
+    names = spark.read.option("header", True).csv(path).columns
+    ordered = StructType([schema[name] for name in names])
     return (
-        spark.read.schema(schema)
+        spark.read.schema(ordered)
         .option("header", True)
         .option("enforceSchema", False)
+        .option("multiLine", True)
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
+        .select(*schema.names)
     )
 
 

@@ -1,8 +1,8 @@
 """Arriving requests joined to the newest visitor feature snapshot.
 
 The snapshot is a static Parquet table. It is read once and kept while it is
-younger than the refresh interval; a micro-batch that finds it older reads it
-again, so a newly published snapshot is picked up without restarting the
+younger than the refresh interval; a micro-batch that finds it older looks
+for the newest one, so a newly published snapshot is picked up without restarting the
 stream. Each micro-batch writes its own output folder, replaced on re-run,
 so a batch re-executed after a failure does not duplicate rows.
 """
@@ -10,6 +10,7 @@ so a batch re-executed after a failure does not duplicate rows.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,14 @@ LOOKUP_COLUMNS = ("total_events", "last_activity", "view_to_cart_rate", "categor
 
 
 class SnapshotCache:
-    """A feature snapshot re-read when older than ``max_age_seconds``."""
+    """A feature snapshot re-read when older than ``max_age_seconds``.
 
-    def __init__(self, spark: SparkSession, path: str, max_age_seconds: float = REFRESH_SECONDS, clock=time.monotonic):
+    ``locate`` gives the path of the newest snapshot each time it is read.
+    """
+
+    def __init__(self, spark: SparkSession, locate: Callable[[], str], max_age_seconds: float = REFRESH_SECONDS, clock=time.monotonic):
         self.spark = spark
-        self.path = path
+        self.locate = locate
         self.max_age = max_age_seconds
         self.clock = clock
         self.loaded_at = None
@@ -35,7 +39,7 @@ class SnapshotCache:
     def get(self) -> DataFrame:
         now = self.clock()
         if self.table is None or now - self.loaded_at > self.max_age:
-            self.table = self.spark.read.parquet(self.path).select("visitorid", *LOOKUP_COLUMNS)
+            self.table = self.spark.read.parquet(self.locate()).select("visitorid", *LOOKUP_COLUMNS)
             self.loaded_at = now
             self.reads += 1
         return self.table

@@ -60,14 +60,6 @@ def test_monitoring_run_logs_both_records(spark, scratch):
     assert spark.read.parquet(f"{out}/run_snapshot").count() == 1
 
 
-def test_feature_freshness_measures_the_time_since_the_build(spark):
-    start = dt.datetime.now(dt.timezone.utc)
-    fresh = monitoring.feature_freshness(spark, data_root(SMALL)).collect()
-    took = (dt.datetime.now(dt.timezone.utc) - start).total_seconds()
-    assert {r["table_name"] for r in fresh} == {"user_features", "item_features", "interaction_matrix"}
-    assert all(0 <= r["age_seconds"] <= took and not r["stale"] for r in fresh)
-
-
 def test_snapshots_are_stale_after_an_hour_or_when_missing(spark):
     built = dt.datetime(2026, 9, 1, 12, tzinfo=dt.timezone.utc)
     rows = [("new", built), ("old", built - dt.timedelta(seconds=1)), ("old", built - dt.timedelta(days=1))]

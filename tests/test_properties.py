@@ -257,7 +257,7 @@ def test_snapshot_is_reread_when_stale(spark, scratch):
     path = f"{scratch}/snap"
     features.user_feature_table(spark, data_root(SMALL)).write.parquet(path)
     now = [0.0]
-    cache = lookup.SnapshotCache(spark, path, clock=lambda: now[0])
+    cache = lookup.SnapshotCache(spark, lambda: path, clock=lambda: now[0])
     cache.get()
     now[0] = 3599.0
     cache.get()
