@@ -42,6 +42,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """A folder that later sessions of the same cluster find again; the checkpoint root itself is new in each."""
+    shared = spark.conf.get(CHECKPOINT_CONF, None) or checkpoint_root(spark)
+    return f"{shared.rstrip('/')}/shoprec-{name}"
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job's outputs."""
     return f"{checkpoint_root(spark).rstrip('/')}/shoprec-runs/{name}-{uuid.uuid4().hex[:12]}"
