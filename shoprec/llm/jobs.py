@@ -22,7 +22,7 @@ from shoprec.llm import (
     whitening,
 )
 from shoprec.llm import token_counts as counting
-from shoprec.session import materialize, run_folder
+from shoprec.session import lasting_folder, materialize
 
 #: Target mixture: weights among siblings, by level of the tree.
 MIXTURE = {
@@ -42,8 +42,8 @@ def tokenizer_path(name: str) -> str:
 
 
 def token_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Byte-level BPE token count of every document, through a fresh count cache."""
-    cache = run_folder(spark, "token-cache")
+    """Byte-level BPE token count of every document; texts that an earlier run counted aren't encoded again."""
+    cache = lasting_folder(spark, "token-counts")
     return counting.count_tokens(_table(spark, root, "documents"), cache, tokenizer_path("byte_bpe_50k.json"))
 
 

@@ -2,8 +2,9 @@
 
 A classifier gives each document a chance of being good from its text alone. Averages of
 these chances over a site, and over a path of it, are drawn towards the level above (path
-to site, site to all documents), the more so the fewer documents they rest on. A
-document's odds are then moved by how its path differs from the whole.
+to site, site to all documents), the more so the fewer documents they rest on. How strongly is
+estimated from the groups themselves: where they differ no more than chance makes them, the level
+above decides. A document's odds are then moved by how its path differs from the whole.
 """
 
 from __future__ import annotations
@@ -66,13 +67,34 @@ def _odds(chance: Column) -> Column:
     return F.log(kept / (1 - kept))
 
 
-def score_quality(
-    docs: DataFrame, weights: list[float], host: str = "source", path: str = "lang", strength: float = 50.0
-) -> DataFrame:
+#: Documents that the level above weighs where groups don't differ beyond chance: more than any group has.
+NO_DIFFERENCE = 1e15
+
+
+def prior_strength(groups: DataFrame) -> float:
+    """How many documents the mean of the level above is worth to a group, by the method of moments.
+
+    ``groups``: n, good (sum) and squares (sum of squares) of each group, and of the group above it
+    as above_n and above_good. The strength is the variance within groups over that between them.
+    """
+    mean, above = F.col("good") / F.col("n"), F.col("above_good") / F.col("above_n")
+    sums = groups.agg(
+        F.sum("n").alias("n"), F.count("*").alias("groups"), F.sum(F.col("n") / F.col("above_n")).alias("parents"),
+        F.sum(F.col("squares") - F.col("n") * mean * mean).alias("within"), F.sum(F.col("n") * (mean - above) ** 2).alias("between"),
+        F.sum(F.col("n") * F.col("n") / F.col("above_n")).alias("uneven"),
+    ).first()
+    if not sums["n"] or sums["n"] <= sums["groups"]:
+        return NO_DIFFERENCE
+    within = max(sums["within"], 0.0) / (sums["n"] - sums["groups"])
+    spread = sums["between"] - (sums["groups"] - sums["parents"]) * within
+    room = sums["n"] - sums["uneven"]
+    return min(NO_DIFFERENCE, within * room / spread) if spread > 0 and room > 0 else NO_DIFFERENCE
+
+
+def score_quality(docs: DataFrame, weights: list[float], host: str = "source", path: str = "lang") -> DataFrame:
     """doc_id, evidence (from the text), site_quality (its path's posterior) and quality, for every row.
 
-    ``strength`` is the number of documents that the level above weighs. Null hosts and paths
-    form groups of their own. A null text counts as empty. Repeated rows each keep a row.
+    Null hosts and paths form groups of their own. A null text counts as empty. Repeated rows each keep a row.
     """
 
     @F.pandas_udf("double")
@@ -86,12 +108,21 @@ def score_quality(
         docs.select("doc_id", *keys, evidence(F.coalesce("text", F.lit(""))).alias("evidence")), "quality-evidence"
     )
     # Partial sums first: a site with a third of all documents costs a task one row.
-    paths = scored.groupBy("host", "path").agg(F.sum("evidence").alias("good"), F.count("*").alias("n"))
-    hosts = paths.groupBy("host").agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n"))
-    whole = paths.agg(F.sum("good") / F.sum("n")).first()[0] or 0.5
-    by_host = (F.col("host_good") + strength * whole) / (F.col("host_n") + strength)
-    by_path = (F.col("good") + strength * by_host) / (F.col("n") + strength)
-    sites = paths.join(hosts, "host").select("host", "path", by_path.alias("site_quality"))
+    squared = F.col("evidence") * F.col("evidence")
+    paths = materialize(scored.groupBy("host", "path").agg(
+        F.sum("evidence").alias("good"), F.count("*").alias("n"), F.sum(squared).alias("squares")
+    ), "quality-paths")
+    hosts = paths.groupBy("host").agg(*[F.sum(c).alias(f"host_{c}") for c in ("good", "n", "squares")])
+    good, n = paths.agg(F.sum("good"), F.sum("n")).first()
+    whole = good / n if n else 0.5
+    sites = paths.join(hosts, "host")
+    for_hosts = prior_strength(hosts.select(
+        *[F.col(f"host_{c}").alias(c) for c in ("good", "n", "squares")], F.lit(good).alias("above_good"), F.lit(n).alias("above_n")
+    ))
+    for_paths = prior_strength(sites.withColumnsRenamed({"host_good": "above_good", "host_n": "above_n"}))
+    by_host = (F.col("host_good") + for_hosts * whole) / (F.col("host_n") + for_hosts)
+    by_path = (F.col("good") + for_paths * by_host) / (F.col("n") + for_paths)
+    sites = sites.select("host", "path", by_path.alias("site_quality"))
     moved = _odds(F.col("evidence")) + _odds(F.col("site_quality")) - _odds(F.lit(whole))
     return scored.join(sites, ["host", "path"]).select(
         "doc_id", "evidence", "site_quality", (1 / (1 + F.exp(-moved))).alias("quality")

@@ -9,6 +9,7 @@ same documents, turns what is found, and the document's length, into a chance.
 
 from __future__ import annotations
 
+import bisect
 import math
 import re
 from collections import Counter
@@ -24,9 +25,8 @@ from shoprec.llm.lexicon import LexiconAutomaton
 from shoprec.llm.logistic import fit_logistic
 
 #: Labelled documents used for learning, about; beyond it they are sampled by a hash of their id.
+#: This also bounds the terms, which the driver holds.
 MAX_LABELLED = 20_000
-#: Terms kept, the most significant first. With the limit above it bounds what the driver holds.
-MAX_TERMS = 2_000
 #: Words on each side of a term that are searched for signs of quotation.
 WINDOW = 6
 QUOTED, REPORTED = 0.25, 0.6
@@ -36,8 +36,10 @@ THRESHOLD = 0.3
 
 _WORD = re.compile(r"[^\W_]+")
 _STEMS = range(4, 9)
-_OPENING, _CLOSING = "\"“„«‘", "\"”“»’"
-#: Words that report what someone else said, in English, German, French and Spanish.
+#: A quotation within a line. Marks are paired from the left, so what stands between two quotations belongs to neither.
+_QUOTATION = re.compile(r'"[^"\n]*"|„[^“\n]*“|“[^”\n]*”|«[^»\n]*»|‘[^’\n]*’')
+#: Words that report what someone else said, in English, German, French and Spanish. They are stated, not
+#: learned: reports of abuse are so rare that a sample of labelled documents holds a few for each language at most.
 _REPORTING = frozenset(
     "said says called quoted quote wrote word term sagte nannte zitat schrieb wort dit appelle citation mot dijo llamó cita palabra".split()
 )
@@ -124,7 +126,7 @@ def learn_terms(labelled: DataFrame) -> dict[str, tuple[float, float]]:
         ratio += 2 * uses * math.log(uses / (n * (1 - expected))) if uses else 0
         if ratio >= needed and precision >= (0.9 if term.endswith("*") else 0.5):
             kept.append((ratio, term, precision))
-    terms = {term: precision for _, term, precision in sorted(kept, reverse=True)[:MAX_TERMS]}
+    terms = {term: precision for _, term, precision in sorted(kept, reverse=True)}
 
     def misspellings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lexicon = LexiconAutomaton(list(terms))
@@ -147,11 +149,16 @@ def _misspelled(bad: int, docs: int) -> float:
     return (bad + MISSPELLED * ASSUMED) / (docs + ASSUMED)
 
 
-def _context(text: str, spans: list[tuple[int, int]], i: int) -> float:
-    """How far the words around the i-th one leave it an abuse: 1 unless quoted or reported."""
+def _context(text: str, spans: list[tuple[int, int]], quotations: list[tuple[int, int]], i: int) -> float:
+    """How far the words around the i-th one leave it an abuse: 1 unless quoted or reported.
+
+    A quotation counts if it opens and closes within the window: a phrase held up, not a whole speech.
+    """
     first, last = max(0, i - WINDOW), min(len(spans) - 1, i + WINDOW)
-    before, after = text[spans[first][0]:spans[i][0]], text[spans[i][1]:spans[last][1] + 1]
-    if any(a in before and b in after for a, b in zip(_OPENING, _CLOSING)):
+    start, end = max(0, spans[first][0] - 1), spans[last][1] + 2
+    before = text[start:spans[i][0]]
+    at = bisect.bisect(quotations, spans[i]) - 1
+    if at >= 0 and start <= quotations[at][0] and spans[i][1] < quotations[at][1] <= end:
         return QUOTED
     return REPORTED if _REPORTING.intersection(_WORD.findall(before)[-3:]) else 1.0
 
@@ -168,10 +175,11 @@ class ToxicityScorer:
         evidence = 0.0
         if hits:
             spans = [m.span() for m in _WORD.finditer(lowered)]
+            quotations = [m.span() for m in _QUOTATION.finditer(lowered)]
             for i, word in enumerate(words):
                 if word in hits:
                     term, edits = hits[word]
-                    chance = self._model.terms[term][edits > 0] * _context(lowered, spans, i)
+                    chance = self._model.terms[term][edits > 0] * _context(lowered, spans, quotations, i)
                     evidence -= math.log(max(1 - chance, 1e-3))
         return math.log1p(evidence), math.log1p(len(words))
 
