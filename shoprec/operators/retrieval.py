@@ -64,9 +64,9 @@ class FactorModel:
         return users.unionByName(items)
 
     def save(self, path: str) -> str:
-        self.model.write().overwrite().save(f"{path}/als")
-        self.user_map.write.mode("overwrite").parquet(f"{path}/user_map")
-        self.item_map.write.mode("overwrite").parquet(f"{path}/item_map")
+        self.model.write().save(f"{path}/als")
+        self.user_map.write.parquet(f"{path}/user_map")
+        self.item_map.write.parquet(f"{path}/item_map")
         return path
 
     @classmethod

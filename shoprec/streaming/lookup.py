@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoprec.functions.parsing import digits_id
+from shoprec.sources import sinks
 
 REFRESH_SECONDS = 3600
 LOOKUP_COLUMNS = ("total_events", "last_activity", "view_to_cart_rate", "category_diversity")
@@ -57,7 +58,7 @@ def lookup(requests: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 def run_lookup(requests_stream: DataFrame, cache: SnapshotCache, out: str, checkpoint: str) -> None:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        lookup(batch, cache.get()).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        sinks.write_batch(lookup(batch, cache.get()), out, batch_id)
 
     query = (
         requests_stream.dropDuplicates(["request_id"])

@@ -2,8 +2,8 @@
 
 Each metric is a streaming aggregation by event-time window after removing
 repeated request rows. The aggregation runs in complete mode and every
-micro-batch replaces a small result table (one row per window), so the
-final table equals the same aggregation over the whole log, whatever the
+micro-batch writes a small result table (one row per window), so the
+newest table equals the same aggregation over the whole log, whatever the
 arrival order. The de-duplication state holds one entry per request id.
 """
 
@@ -14,11 +14,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoprec.sources import schemas
+from shoprec.sources import schemas, sinks
 
 # Upper bounds (seconds) of the cumulative latency histogram.
 LATENCY_BOUNDS = (0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 7.5, 10.0, math.inf)
 PERCENTILES = (0.5, 0.95, 0.99)
+#: Size of the quantile sketches: positions are off by at most about 0.2% of an hour's requests.
+SKETCH_K = 2000
 
 
 def request_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -80,26 +82,36 @@ def latency_histogram(requests: DataFrame, bounds=LATENCY_BOUNDS) -> DataFrame:
     )
 
 
-def latency_percentiles(requests: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Hourly request count and approximate 50th, 95th and 99th latency percentiles."""
-    agg = unique_requests(requests).groupBy(F.window("ts", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("latency_ms", list(PERCENTILES), accuracy).alias("_p")
-    )
-    return agg.select(
-        F.col("w.start").alias("window_start"), "n",
-        F.col("_p")[0].alias("p50_ms"), F.col("_p")[1].alias("p95_ms"), F.col("_p")[2].alias("p99_ms"),
+def latency_sketches(requests: DataFrame, k: int = SKETCH_K) -> DataFrame:
+    """Hourly request count and a mergeable KLL sketch of the latencies.
+
+    The sketch is the stream's whole state of an hour's latencies: a few kilobytes, however
+    many requests the hour has. Sketches of several hours merge into one of a day
+    (``kll_merge_agg_double``).
+    """
+    return unique_requests(requests).groupBy(F.window("ts", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("latency_ms", F.lit(k)).alias("sketch")
+    ).select(F.col("w.start").alias("window_start"), "n", "sketch")
+
+
+def latency_percentiles(sketches: DataFrame) -> DataFrame:
+    """The 50th, 95th and 99th latency percentiles; each is a measured latency near the wanted position."""
+    names = ("p50_ms", "p95_ms", "p99_ms")
+    return sketches.select(
+        "window_start", "n",
+        *[F.kll_sketch_get_quantile_double("sketch", F.lit(p)).alias(c) for p, c in zip(PERCENTILES, names)],
     )
 
 
 def run_to_table(result: DataFrame, path: str, checkpoint: str) -> None:
-    """Runs a complete-mode aggregation over all available input, keeping its latest full result at ``path``."""
+    """Runs a complete-mode aggregation over all available input; the newest batch under ``path`` is its full result."""
 
-    def replace(df: DataFrame, _batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(path)
+    def store(df: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(df, path, batch_id)
 
     query = (
         result.writeStream.outputMode("complete")
-        .foreachBatch(replace)
+        .foreachBatch(store)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

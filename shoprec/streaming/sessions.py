@@ -1,11 +1,14 @@
-"""Visit summaries of online events, maintained from a stream.
-
-Late events can merge or split visits that were already summarised, so each
-micro-batch recomputes the visits of the users it touches, from all their
-stored events, and replaces only those users' rows. The summary table is
-partitioned by a hash bucket of the user id and written with dynamic
-partition overwrite, so a batch rewrites only the buckets of its users. The
-final table equals the rule applied to all accepted events.
+"""Visit summaries of online events, kept as stream state.
+
+Time is cut into slots as long as the inactivity gap. Two events of a user in one slot
+always belong to the same visit, so a slot's first and last time, counts and items are all
+that is needed of its events. The stream keeps these per user and slot as aggregation state
+and adds late events to them, however late. Each micro-batch appends only the slots it
+changed; stored events are never read again. Because the state is keyed by user *and* slot,
+a user with a large share of the events is spread over all tasks.
+
+Readers take the newest version of every slot and join neighbouring slots into visits. A
+batch that runs again after a failure appends the same versions again, which changes nothing.
 """
 
 from __future__ import annotations
@@ -17,33 +20,45 @@ from shoprec.functions import ordering
 from shoprec.functions.parsing import MICROS_PER_SECOND
 
 SESSION_GAP_MINUTES = 30
-BUCKETS = 64
-SESSION_COLUMNS = (
-    "user_id", "session_start", "session_end", "session_events", "session_duration", "session_unique_items",
-    "session_purchases",
-)
-
-
-def online_sessions(events: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES) -> DataFrame:
-    """Per user (text id) visits split by gaps strictly over ``gap_minutes``, summarised."""
-    rows = events.select("user_id", "item_id", "event_type", "event_ts").where(F.col("event_ts").isNotNull())
-    tagged = ordering.sort_into_slices(rows, ["user_id"], ["event_ts", "item_id", "event_type"])
-    prev = ordering.previous_within(tagged, ["user_id"], "event_ts", "_prev")
-    gap_us = int(round(gap_minutes * 60 * MICROS_PER_SECOND))
-    flagged = prev.withColumn(
-        "_start",
-        F.when(
-            F.col("_prev").isNull() | ((F.unix_micros("event_ts") - F.unix_micros("_prev")) > F.lit(gap_us).cast("bigint")),
-            1,
-        ).otherwise(0),
+
+
+def _gap_micros(gap_minutes: float) -> int:
+    return int(round(gap_minutes * 60 * MICROS_PER_SECOND))
+
+
+def slot_summaries(events: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES) -> DataFrame:
+    """Per user and slot: first and last time, events, purchases and the distinct items.
+
+    Works on a table and on a stream. Events without a time take no part.
+    """
+    slot = F.floor(F.unix_micros("event_ts") / F.lit(_gap_micros(gap_minutes))).alias("slot")
+    return events.where(F.col("event_ts").isNotNull()).groupBy("user_id", slot).agg(
+        F.min("event_ts").alias("first_ts"),
+        F.max("event_ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("event_type") == "transaction").alias("purchases"),
+        F.collect_set("item_id").alias("items"),
     )
+
+
+def visits_from_slots(slots: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES) -> DataFrame:
+    """Visits per user: a new one starts where a slot's first event comes over ``gap_minutes`` after the slot before."""
+    tagged = ordering.sort_into_slices(slots, ["user_id"], ["slot"])
+    prev = ordering.previous_within(tagged, ["user_id"], "last_ts", "_prev")
+    apart = F.unix_micros("first_ts") - F.unix_micros("_prev") > F.lit(_gap_micros(gap_minutes)).cast("bigint")
+    flagged = prev.withColumn("_start", F.when(F.col("_prev").isNull() | apart, 1).otherwise(0))
     numbered = ordering.running_sum_within(flagged, ["user_id"], "_start", "_session")
-    return numbered.groupBy("user_id", "_session").agg(
-        F.min("event_ts").alias("session_start"),
-        F.max("event_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("session_events"),
-        F.count_distinct("item_id").alias("session_unique_items"),
-        F.count_if(F.col("event_type") == "transaction").alias("session_purchases"),
+    # One row per item of a slot; the slot's counts stand on the first of them only.
+    items = numbered.select(
+        "user_id", "_session", "first_ts", "last_ts", "events", "purchases", F.posexplode_outer("items").alias("_at", "item")
+    )
+    once = F.coalesce(F.col("_at"), F.lit(0)) == 0
+    return items.groupBy("user_id", "_session").agg(
+        F.min("first_ts").alias("session_start"),
+        F.max("last_ts").alias("session_end"),
+        F.sum(F.when(once, F.col("events")).otherwise(0)).alias("session_events"),
+        F.count_distinct("item").alias("session_unique_items"),
+        F.sum(F.when(once, F.col("purchases")).otherwise(0)).alias("session_purchases"),
     ).select(
         "user_id",
         "session_start",
@@ -57,39 +72,34 @@ def online_sessions(events: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES)
     )
 
 
-def _bucket():
-    return F.pmod(F.xxhash64("user_id"), F.lit(BUCKETS)).cast("int")
-
+class SlotLog:
+    """Versions of the slots' summaries, one for each micro-batch that changed a slot."""
 
-class SessionTable:
-    """Visit summaries bucketed by user, refreshed per micro-batch from the stored events."""
-
-    def __init__(self, spark: SparkSession, path: str, stored_events):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.stored_events = stored_events
-
-    def refresh(self, batch: DataFrame, _batch_id: int) -> None:
-        touched = batch.select("user_id").distinct()
-        buckets = [r["b"] for r in touched.select(_bucket().alias("b")).distinct().collect()]
-        if not buckets:
-            return
-        events = self.stored_events().withColumn("bucket", _bucket()).where(F.col("bucket").isin(buckets))
-        summary = online_sessions(events).withColumn("bucket", _bucket())
-        (
-            summary.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.path)
+
+    def append(self, changed: DataFrame, batch_id: int) -> None:
+        changed.withColumn("version", F.lit(batch_id).cast("bigint")).hint("rebalance").write.mode("append").parquet(self.path)
+
+    def slots(self) -> DataFrame:
+        """The newest version of every slot."""
+        kept = ("first_ts", "last_ts", "events", "purchases", "items")
+        newest = self.spark.read.parquet(self.path).groupBy("user_id", "slot").agg(
+            F.max_by(F.struct(*kept), "version").alias("newest")
         )
+        return newest.select("user_id", "slot", "newest.*")
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*SESSION_COLUMNS)
+    def visits(self) -> DataFrame:
+        return visits_from_slots(self.slots())
 
 
-def run_sessions(accepted_stream: DataFrame, table: SessionTable, checkpoint: str) -> None:
+def run_sessions(accepted_stream: DataFrame, log: SlotLog, checkpoint: str) -> None:
+    """Adds everything available now to the slots' state, resuming from ``checkpoint``."""
     query = (
-        accepted_stream.writeStream.foreachBatch(table.refresh)
+        slot_summaries(accepted_stream)
+        .writeStream.outputMode("update")
+        .foreachBatch(log.append)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

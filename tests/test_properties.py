@@ -240,12 +240,12 @@ def test_session_stream_resumes_from_checkpoint(spark, scratch):
 
     root = data_root(SMALL)
     store = streams.ingest_posts(spark, root, f"{scratch}/ingest")
-    table = sessions.SessionTable(spark, f"{scratch}/sessions", store.accepted)
+    log = sessions.SlotLog(spark, f"{scratch}/slots")
 
     def run():
         stream = spark.readStream.schema(ingest.ACCEPTED_SCHEMA).parquet(store.accepted_path)
-        sessions.run_sessions(stream, table, f"{scratch}/ckpt")
-        return sorted(map(tuple, table.read().collect()), key=str)
+        sessions.run_sessions(stream, log, f"{scratch}/ckpt")
+        return sorted(map(tuple, log.visits().collect()), key=str)
 
     first = run()
     assert first and run() == first
@@ -313,17 +313,10 @@ def test_session_stream_over_several_batches_equals_whole_table(spark, scratch):
 
     root = data_root(SMALL)
     store = streams.ingest_posts(spark, root, f"{scratch}/ingest")
-    table = sessions.SessionTable(spark, f"{scratch}/sessions", store.accepted)
+    log = sessions.SlotLog(spark, f"{scratch}/slots")
     stream = (
         spark.readStream.schema(ingest.ACCEPTED_SCHEMA).option("maxFilesPerTrigger", 40).parquet(store.accepted_path)
     )
-    progress = []
-    query = (
-        stream.writeStream.foreachBatch(lambda df, i: (progress.append(i), table.refresh(df, i)))
-        .option("checkpointLocation", f"{scratch}/ckpt")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    assert len(progress) > 1
-    assert_matches(table.read(), reference_sql("stream_session_features"), duck(root))
+    sessions.run_sessions(stream, log, f"{scratch}/ckpt")
+    assert spark.read.parquet(log.path).select("version").distinct().count() > 1
+    assert_matches(log.visits(), reference_sql("stream_session_features"), duck(root))
