@@ -1,14 +1,10 @@
 """Visit summaries of online events, kept as stream state.
 
-Time is cut into slots as long as the inactivity gap. Two events of a user in one slot
-always belong to the same visit, so a slot's first and last time, counts and items are all
-that is needed of its events. The stream keeps these per user and slot as aggregation state
-and adds late events to them, however late. Each micro-batch appends only the slots it
-changed; stored events are never read again. Because the state is keyed by user *and* slot,
-a user with a large share of the events is spread over all tasks.
-
-Readers take the newest version of every slot and join neighbouring slots into visits. A
-batch that runs again after a failure appends the same versions again, which changes nothing.
+The stream keeps a summary per user and time slot (see :mod:`shoprec.operators.visit_slots`)
+as aggregation state and adds late events to it, however late. Each micro-batch appends only
+the slots it changed; stored events are never read again. Readers take the newest version of
+every slot and join neighbouring slots into visits. A batch that runs again after a failure
+appends the same versions again, which changes nothing.
 """
 
 from __future__ import annotations
@@ -16,60 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoprec.functions import ordering
-from shoprec.functions.parsing import MICROS_PER_SECOND
-
-SESSION_GAP_MINUTES = 30
-
-
-def _gap_micros(gap_minutes: float) -> int:
-    return int(round(gap_minutes * 60 * MICROS_PER_SECOND))
-
+from shoprec.operators import visit_slots
 
-def slot_summaries(events: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES) -> DataFrame:
-    """Per user and slot: first and last time, events, purchases and the distinct items.
 
-    Works on a table and on a stream. Events without a time take no part.
-    """
-    slot = F.floor(F.unix_micros("event_ts") / F.lit(_gap_micros(gap_minutes))).alias("slot")
-    return events.where(F.col("event_ts").isNotNull()).groupBy("user_id", slot).agg(
-        F.min("event_ts").alias("first_ts"),
-        F.max("event_ts").alias("last_ts"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("event_type") == "transaction").alias("purchases"),
-        F.collect_set("item_id").alias("items"),
-    )
-
-
-def visits_from_slots(slots: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES) -> DataFrame:
-    """Visits per user: a new one starts where a slot's first event comes over ``gap_minutes`` after the slot before."""
-    tagged = ordering.sort_into_slices(slots, ["user_id"], ["slot"])
-    prev = ordering.previous_within(tagged, ["user_id"], "last_ts", "_prev")
-    apart = F.unix_micros("first_ts") - F.unix_micros("_prev") > F.lit(_gap_micros(gap_minutes)).cast("bigint")
-    flagged = prev.withColumn("_start", F.when(F.col("_prev").isNull() | apart, 1).otherwise(0))
-    numbered = ordering.running_sum_within(flagged, ["user_id"], "_start", "_session")
-    # One row per item of a slot; the slot's counts stand on the first of them only.
-    items = numbered.select(
-        "user_id", "_session", "first_ts", "last_ts", "events", "purchases", F.posexplode_outer("items").alias("_at", "item")
-    )
-    once = F.coalesce(F.col("_at"), F.lit(0)) == 0
-    return items.groupBy("user_id", "_session").agg(
-        F.min("first_ts").alias("session_start"),
-        F.max("last_ts").alias("session_end"),
-        F.sum(F.when(once, F.col("events")).otherwise(0)).alias("session_events"),
-        F.count_distinct("item").alias("session_unique_items"),
-        F.sum(F.when(once, F.col("purchases")).otherwise(0)).alias("session_purchases"),
-    ).select(
-        "user_id",
-        "session_start",
-        "session_end",
-        "session_events",
-        ((F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(float(MICROS_PER_SECOND))).alias(
-            "session_duration"
-        ),
-        "session_unique_items",
-        "session_purchases",
-    )
+def online_slots(events: DataFrame) -> DataFrame:
+    return visit_slots.slot_summaries(events, "user_id", "item_id", F.col("event_type") == "transaction")
 
 
 class SlotLog:
@@ -91,13 +38,13 @@ class SlotLog:
         return newest.select("user_id", "slot", "newest.*")
 
     def visits(self) -> DataFrame:
-        return visits_from_slots(self.slots())
+        return visit_slots.visits_from_slots(self.slots(), "user_id").drop("session_id")
 
 
 def run_sessions(accepted_stream: DataFrame, log: SlotLog, checkpoint: str) -> None:
     """Adds everything available now to the slots' state, resuming from ``checkpoint``."""
     query = (
-        slot_summaries(accepted_stream)
+        online_slots(accepted_stream)
         .writeStream.outputMode("update")
         .foreachBatch(log.append)
         .option("checkpointLocation", checkpoint)

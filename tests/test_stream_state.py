@@ -45,7 +45,7 @@ def test_a_repeated_batch_adds_nothing(spark, scratch):
     events = spark.createDataFrame([("a", "x", "view", _at(0)), ("a", "x", "view", _at(1))], EVENTS)
     log = sessions.SlotLog(spark, f"{scratch}/slots")
     for _ in range(2):
-        log.append(sessions.slot_summaries(events), 0)
+        log.append(sessions.online_slots(events), 0)
         sinks.write_batch(events, f"{scratch}/batches", 0)
     sinks.write_batch(events.limit(1), f"{scratch}/batches", 10)
     assert _visits(log) == [("a", 0, 1, 2, 1, 0)]
