@@ -56,6 +56,27 @@ def test_blocks_of_short_vectors_are_skipped():
     assert found == brute_force(dict(enumerate(queries)), targets, dict.fromkeys(range(20), 5), False)
 
 
+def test_blocks_in_other_directions_are_skipped():
+    middles = np.eye(8) * 5
+    targets = [RNG.standard_normal((40, 8)) * 0.1 + middle for middle in middles]
+    blocks = [topk.Block(np.linalg.norm(v, axis=1).max(), np.arange(40) + 40 * i, v, False) for i, v in enumerate(targets)]
+    queries = middles.repeat(4, axis=0) + RNG.standard_normal((32, 8)) * 0.1
+    best = topk.BestTargets(np.arange(32), queries, np.full(32, 5), [([], [])] * 32, cosine=False)
+    best.meet(blocks)
+    assert best.scored <= 32 * 3
+    found = sorted((q, rank, int(t)) for q, (tids, _) in enumerate(best.found()) for rank, t in enumerate(tids, 1))
+    assert found == brute_force(dict(enumerate(queries)), dict(enumerate(np.concatenate(targets))), dict.fromkeys(range(32), 5), False)
+
+
+def test_single_precision_vectors_and_many_equal_scores(spark):
+    vectors = RNG.standard_normal((20, 6)).astype(np.float32).astype(float)
+    targets = {i: vectors[i % 20] for i in range(400)}
+    table = lambda rows: spark.createDataFrame([(i, v.tolist()) for i, v in rows.items()], "id long, vec array<float>")
+    queries = {i: targets[i] for i in range(10)}
+    got = topk.block_top_k(table(queries), table(targets), 7, block_rows=64)
+    assert sorted((r["qid"], r["rank"], r["tid"]) for r in got.collect()) == brute_force(queries, targets, dict.fromkeys(queries, 7), False)
+
+
 def test_no_queries_and_no_targets(spark):
     some = spark.createDataFrame([(1, [1.0, 2.0])], "id long, vec array<double>")
     assert topk.block_top_k(some, some.where("false"), 3).count() == 0
