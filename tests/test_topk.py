@@ -82,3 +82,12 @@ def test_no_queries_and_no_targets(spark):
     assert topk.block_top_k(some, some.where("false"), 3).count() == 0
     assert topk.block_top_k(some.where("false"), some, 3).count() == 0
     assert topk.block_top_k(some, some, 0).count() == 0
+
+
+def test_scores_below_zero(spark):
+    """Targets that all point away from the queries: the best scores are negative, and lengths differ widely."""
+    targets = {i: -np.abs(RNG.standard_normal(6)) * 1.2 ** (i % 50) for i in range(300)}
+    queries = {i: np.abs(RNG.standard_normal(6)) for i in range(20)}
+    table = lambda rows: spark.createDataFrame([(i, v.tolist()) for i, v in rows.items()], "id long, vec array<double>")
+    got = topk.block_top_k(table(queries), table(targets), 5, block_rows=16)
+    assert sorted((r["qid"], r["rank"], r["tid"]) for r in got.collect()) == brute_force(queries, targets, dict.fromkeys(queries, 5), False)
